@@ -128,7 +128,7 @@ def idle_session_close(
     folder: str,
     checkpoint: str | None = None,
     timeout_ms: int = 30_000,
-    max_wait_s: float = 120.0,
+    max_wait_s: float = 90.0,
 ) -> DataFrame:
     """Per-user processing-time sessions, each emitted when the user has been idle for the timeout.
 
@@ -151,14 +151,22 @@ def idle_session_close(
     )
     deadline = time.monotonic() + max_wait_s
     try:
-        while time.monotonic() < deadline:
-            q.processAllAvailable()
+        while time.monotonic() < deadline and q.isActive:
+            time.sleep(1.0)
             progress = q.lastProgress
-            ops = (progress or {}).get("stateOperators") or []
-            opened = sum(op.get("numRowsTotal", 0) for op in ops)
-            if progress and progress.get("numInputRows", 0) == 0 and opened == 0 and read_table_or_none(spark, out) is not None:
+            if not progress:
+                continue
+            # Only the session operator's state counts; the de-duplication
+            # state is kept until the record-time watermark passes.
+            ops = progress.get("stateOperators") or []
+            still_open = sum(
+                op.get("numRowsTotal", 0) for op in ops if "InPandas" in str(op.get("operatorName", ""))
+            )
+            started = read_table_or_none(spark, out) is not None
+            if started and still_open == 0 and progress.get("numInputRows", 0) == 0:
                 break
-            time.sleep(1.0)
     finally:
         q.stop()
+    if read_table_or_none(spark, out) is None:
+        return spark.createDataFrame([], SESSION_OUT)
     return spark.read.parquet(out).select("user_id", "events", "first_arrival", "last_arrival", "closed_at")
