@@ -84,9 +84,9 @@ def with_prior(
         raise ValueError(f"unknown kind {kind!r}")
     ranked = base.withColumn("_within", within)
     summary = ranked.groupBy(inst).agg(per_inst.alias("m"))
-    prefix = _prefix_table(summary, inst, kind, _LEVELS)
+    prefix = _prefix_table(summary, inst, kind, _LEVELS).withColumnRenamed("before", "_before")
     joined = ranked.join(prefix, inst, "left")
-    return joined.withColumn(out, _combine(kind, F.col("before"), F.col("_within"))).drop(inst, "_within", "before")
+    return joined.withColumn(out, _combine(kind, F.col("_before"), F.col("_within"))).drop(inst, "_within", "_before")
 
 
 def with_position(df: DataFrame, order_ts: str, tie_cols: Sequence[str], out: str = "position") -> DataFrame:
