@@ -129,10 +129,11 @@ def job_step(
     """
     ev = with_event_millis(new_events)
     floor = prev_high.agg(F.max("high_ms")).scalar() if prev_high is not None else None
-    ev = with_high_before(ev, floor)
+    # The new progress needs only the events' largest time, not their order.
     new_high_col = F.greatest(F.max("t_ms"), floor) if floor is not None else F.max("t_ms")
     high = ev.agg(new_high_col.alias("high_ms"))
     high_now = high.scalar()
+    ev = with_high_before(ev, floor)
     if shape.is_session:
         return _session_step(ev, shape, prev_open, high, high_now, delay_ms)
     pairs = window_pairs(ev, shape).where(~is_late(delay_ms))

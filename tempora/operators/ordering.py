@@ -8,10 +8,11 @@ timestamp is cut into a hierarchy of time buckets:
 
 * rows are ranked inside their exact instant (a window partitioned by the
   instant and ordered by the tie-breaking columns);
-* one summary row per instant, per second, per hour and per day is built by
+* one summary row per instant, per second and per day is built by
   aggregation, and each level's prefix is a window partitioned by its parent
-  bucket, so no level ever holds more than 1,000,000 instants of a second,
-  3,600 seconds, 24 hours, or (at the top) the number of days spanned;
+  bucket, so no window partition ever holds more than the 1,000,000 instants
+  of a second, the 86,400 seconds of a day, or (at the top) the number of
+  days spanned;
 * prefixes are joined back down the hierarchy; each summary table is small,
   and adaptive execution broadcasts it when its measured size allows.
 
@@ -26,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Parent bucket widths, each in units of the level below: micros -> seconds
-# -> hours -> days.
-_LEVELS = (1_000_000, 3_600, 24)
+# -> days.
+_LEVELS = (1_000_000, 86_400)
 
 
 def _agg(kind: str, c: Column | str) -> Column:
