@@ -241,3 +241,41 @@ def close_times(ev: DataFrame, emitted: DataFrame, size_ms: int, delay_ms: int =
         closed_at.alias("closed_at"),
         (F.unix_millis(closed_at) - F.col("we_ms")).alias("delay_ms"),
     )
+
+
+def slowest_partition_windows(
+    ev: DataFrame, partitions: DataFrame, size_ms: int, delay_ms: int = DEFAULT_DELAY_MS
+) -> DataFrame:
+    """Tumbling job whose progress is that of the slowest topic partition.
+
+    Before a message, each partition's progress is the largest event time of
+    its own earlier valid events, and the watermark is the smallest of them
+    (none until every partition of ``partitions`` has one). A pair with
+    window end ``e`` is late when every partition already had an event at or
+    after ``X = e + delay`` before it arrived, that is, when the latest of the
+    partitions' first arrivals reaching ``X`` precedes the event. Windows are
+    emitted once every partition has reached ``X``.
+
+    With ``X`` on the window grid shifted by the delay, "first arrival
+    reaching X" is a suffix minimum per partition over event-time buckets;
+    the bucket table has (topic partitions) x (span / size) rows.
+    """
+    ev = with_event_millis(ev)
+    order = F.struct("arrival", "partition", "offset")
+    bucket = F.floor((F.col("t_ms") - delay_ms) / size_ms)
+    per_pb = ev.groupBy("partition", bucket.alias("b")).agg(F.min(order).alias("first"))
+    lo, hi = per_pb.agg(F.min("b")).scalar(), per_pb.agg(F.max("b")).scalar()
+    dense = partitions.select("partition").distinct().select("partition", F.explode(F.sequence(lo, hi)).alias("b"))
+    filled = dense.join(per_pb, ["partition", "b"], "left")
+    suffix = Window.partitionBy("partition").orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = filled.withColumn("reach", F.min("first").over(suffix))
+    n_parts = partitions.agg(F.count_distinct("partition")).scalar()
+    reach_all = filled.groupBy("b").agg(
+        F.max("reach").alias("reach_all"), F.count("reach").alias("_n")
+    ).where(F.col("_n") == n_parts).select("b", "reach_all")
+    pairs = window_pairs(ev, Shape(TUMBLING_10S.window_type, size_ms=size_ms))
+    pairs = pairs.withColumn("b", F.floor(F.col("we_ms") / size_ms)).join(reach_all, "b", "left")
+    late = F.col("reach_all").isNotNull() & (F.col("reach_all") < order)
+    sums = pairs.where(~late).groupBy(F.col("id").alias("key"), "ws_ms", "we_ms", "b").agg(F.sum("value").alias("value"))
+    emitted = sums.join(reach_all, "b").select("key", F.lit(W.TUMBLING).alias("window_type"), "ws_ms", "we_ms", "value")
+    return as_result_rows(emitted)

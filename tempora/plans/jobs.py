@@ -182,3 +182,12 @@ def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
         F.timestamp_millis(F.max("_high").over(upto) - L.DEFAULT_DELAY_MS).alias("watermark"),
         "late_pairs",
     )
+
+
+def slowest_partition_tumbling(spark: SparkSession, folder: str) -> DataFrame:
+    """The tumbling job when progress follows the slowest topic partition."""
+    from tempora.plans.tables import EVENT_TOPIC, topic
+
+    parts = topic(spark, folder, EVENT_TOPIC).select("partition").distinct()
+    out = L.slowest_partition_windows(valid_events(spark, folder), parts, L.TUMBLING_10S.size_ms)
+    return out.select("key", "window_start", "window_end", "value", "window_type")
