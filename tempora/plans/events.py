@@ -217,3 +217,39 @@ def parse_event_topic(spark: SparkSession, folder: str) -> DataFrame:
 def topic_end_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """End offsets of the event, input and result topics, per partition."""
     return all_topic_end_offsets(spark, folder, (EVENT_TOPIC, "message_topic", "result_topic"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+
+DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM event_topic
+"""
+
+REPEATED_PAYLOADS_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset", timestamp, key, value FROM event_topic)
+SELECT partition, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*)::BIGINT AS copies,
+       (epoch_ms(max(timestamp)) - epoch_ms(min(timestamp)))::BIGINT AS span_ms
+FROM m GROUP BY partition, key, value HAVING count(*) >= 2
+"""
+
+SCAN_FROM_LATEST_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset", timestamp FROM event_topic),
+s AS (
+  SELECT partition,
+         coalesce(max(CASE WHEN timestamp <= TIMESTAMPTZ '2024-03-05 00:00:00+00' THEN "offset" END) + 1,
+                  min("offset")) AS start_offset
+  FROM m GROUP BY partition)
+SELECT m.partition, m."offset", m.timestamp AS arrival
+FROM m JOIN s USING (partition) WHERE m."offset" >= s.start_offset
+"""
+
+TOPIC_END_OFFSETS_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic, partition, "offset", timestamp FROM event_topic
+  UNION ALL SELECT DISTINCT topic, partition, "offset", timestamp FROM message_topic
+  UNION ALL SELECT DISTINCT topic, partition, "offset", timestamp FROM result_topic)
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*)::BIGINT AS messages, max(timestamp) AS last_arrival
+FROM m GROUP BY topic, partition
+"""

@@ -132,3 +132,31 @@ def count_report(spark: SparkSession, folder: str) -> DataFrame:
     windows = processing_time_windows_job(spark, folder).select(F.col("window_type").alias("kind"), "line")
     running = running_count(spark, folder).select(F.lit("Running").alias("kind"), R.running_line(F.col("count")).alias("line"))
     return windows.unionByName(running)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+
+TUMBLING_COUNT_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM message_topic),
+t AS (SELECT epoch_us(timestamp) // 1000 AS ms FROM m)
+SELECT make_timestamp((ms // 10000 * 10000) * 1000) AS window_start,
+       make_timestamp((ms // 10000 * 10000 + 10000) * 1000) AS window_end,
+       count(*)::BIGINT AS events
+FROM t GROUP BY 1, 2
+"""
+
+SLIDING_COUNT_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM message_topic),
+t AS (SELECT epoch_us(timestamp) // 1000 AS ms FROM m)
+SELECT make_timestamp(((ms // 5000 - i) * 5000) * 1000) AS window_start,
+       make_timestamp(((ms // 5000 - i) * 5000 + 10000) * 1000) AS window_end,
+       count(*)::BIGINT AS events
+FROM t, range(2) r(i) GROUP BY 1, 2
+"""
+
+RUNNING_COUNT_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM message_topic)
+SELECT partition, "offset", 'TotalMessages' AS metric,
+       row_number() OVER (ORDER BY timestamp, partition, "offset")::BIGINT AS count
+FROM m
+"""
