@@ -78,3 +78,19 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     staging = scratch_path(spark, "stage-" + os.path.basename(path.rstrip("/")))
     df.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+
+
+def merge_window_range(spark: SparkSession, rows: DataFrame, table: str, start: str, end: str) -> None:
+    """Replace the windows of a results table that start in [start, end).
+
+    Windows outside the range are kept as they are; running the same merge
+    twice leaves the table unchanged. The new content is staged before it
+    replaces the table, so the merge may read the table it rewrites.
+    """
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    in_range = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
+    merged = rows.where(in_range)
+    current = read_table_or_none(spark, table)
+    if current is not None:
+        merged = current.where(~in_range).unionByName(merged.select(*current.columns))
+    replace_table(spark, merged, table)
