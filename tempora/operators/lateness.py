@@ -111,6 +111,37 @@ class StepResult:
     high: DataFrame  # one row: high_ms
 
 
+@dataclass
+class Progress:
+    """Events annotated with the progress each one saw, and the new progress."""
+
+    events: DataFrame  # valid events with t_ms and high_before
+    high: DataFrame  # one row: high_ms
+
+
+def prepare(spark: SparkSession, new_events: DataFrame, prev_high: DataFrame | None = None, staged: bool = True) -> Progress:
+    """Annotate new events with the progress they saw (and compute the new progress).
+
+    With ``staged`` the annotated events are written once to the checkpoint
+    folder, so several window shapes can share them without recomputing the
+    arrival-order prefix or re-reading the topic.
+    """
+    from tempora.sources.sinks import stage
+
+    ev = with_event_millis(new_events)
+    if staged:
+        ev = stage(spark, ev, "events")
+    floor = prev_high.agg(F.max("high_ms")).scalar() if prev_high is not None else None
+    # The new progress needs only the events' largest time, not their order.
+    new_high_col = F.greatest(F.max("t_ms"), floor) if floor is not None else F.max("t_ms")
+    high = ev.agg(new_high_col.alias("high_ms"))
+    ev = with_high_before(ev, floor)
+    if staged:
+        ev = stage(spark, ev, "events-progress")
+        high = stage(spark, high, "progress")
+    return Progress(ev, high)
+
+
 def job_step(
     spark: SparkSession,
     new_events: DataFrame,
@@ -118,6 +149,7 @@ def job_step(
     prev_high: DataFrame | None = None,
     prev_open: DataFrame | None = None,
     delay_ms: int = DEFAULT_DELAY_MS,
+    progress: Progress | None = None,
 ) -> StepResult:
     """One increment of an event-time window job.
 
@@ -125,15 +157,12 @@ def job_step(
     everything folded into the state. Late pairs are dropped against the
     progress the event saw; the surviving values are added to the open
     windows; windows whose end plus delay is at or below the new progress
-    are emitted; the rest stay open.
+    are emitted; the rest stay open. Pass ``progress`` (from
+    :func:`prepare`) to share the annotated events between shapes.
     """
-    ev = with_event_millis(new_events)
-    floor = prev_high.agg(F.max("high_ms")).scalar() if prev_high is not None else None
-    # The new progress needs only the events' largest time, not their order.
-    new_high_col = F.greatest(F.max("t_ms"), floor) if floor is not None else F.max("t_ms")
-    high = ev.agg(new_high_col.alias("high_ms"))
-    high_now = high.scalar()
-    ev = with_high_before(ev, floor)
+    progress = progress or prepare(spark, new_events, prev_high)
+    ev, high = progress.events, progress.high
+    high_now = high.agg(F.max("high_ms")).scalar()
     if shape.is_session:
         return _session_step(ev, shape, prev_open, high, high_now, delay_ms)
     pairs = window_pairs(ev, shape).where(~is_late(delay_ms))
@@ -203,9 +232,15 @@ def as_result_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def window_job(spark: SparkSession, events: DataFrame, shape: Shape, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def window_job(
+    spark: SparkSession,
+    events: DataFrame,
+    shape: Shape,
+    delay_ms: int = DEFAULT_DELAY_MS,
+    progress: Progress | None = None,
+) -> DataFrame:
     """Final result of a window job over a whole event table."""
-    step = job_step(spark, events, shape, delay_ms=delay_ms)
+    step = job_step(spark, events, shape, delay_ms=delay_ms, progress=progress)
     return as_result_rows(final_results(step, shape, delay_ms))
 
 

@@ -16,6 +16,7 @@ from tempora.operators import windows as W
 from tempora.operators.ingest import rejected_events, parse_events
 from tempora.operators.sketches import approx_distinct_exact_small, heavy_hitters, window_quantiles
 from tempora.plans.tables import EVENT_TOPIC, topic, valid_events
+from tempora.sources.sinks import stage
 from tempora.sources.topics import distinct_messages, end_offsets, from_start_offsets, start_offsets
 
 TUMBLE_MS = 10 * W.SECOND_MS
@@ -152,8 +153,12 @@ def arrival_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def results_union(spark: SparkSession, folder: str) -> DataFrame:
-    """Tumbling, sliding and session sums as one labelled result table."""
-    ev = _keyed(valid_events(spark, folder))
+    """Tumbling, sliding and session sums as one labelled result table.
+
+    The valid events feed three aggregations; they are staged once so the
+    topic is parsed once.
+    """
+    ev = _keyed(stage(spark, valid_events(spark, folder), "events"))
     parts = [
         W.window_result(W.window_sum(ev, ["key"], "event_time", TUMBLE_MS), W.TUMBLING),
         W.window_result(W.window_sum(ev, ["key"], "event_time", TUMBLE_MS, SLIDE_MS), W.SLIDING),
@@ -165,7 +170,7 @@ def results_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def closed_windows(spark: SparkSession, folder: str, delay_ms: int = DELAY_MS) -> DataFrame:
     """Tumbling sums of the windows the watermark has closed by the end of the table."""
-    ev = valid_events(spark, folder)
+    ev = stage(spark, valid_events(spark, folder), "events")
     high = ev.agg(F.max("event_time")).scalar()
     sums = W.window_sum(_keyed(ev), ["key"], "event_time", TUMBLE_MS)
     return sums.where(F.col("window_end") + F.expr(f"INTERVAL {delay_ms} MILLISECONDS") <= high)

@@ -41,8 +41,13 @@ def session_window_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fanout(spark: SparkSession, events: DataFrame, shapes=L.DEFAULT_SHAPES) -> DataFrame:
-    """The three jobs off one event input, each labelled with its output topic."""
-    frames = [L.window_job(spark, events, s) for s in shapes]
+    """The three jobs off one event input, each labelled with its output topic.
+
+    The input is read and annotated with its progress once; the three shapes
+    share that staged copy.
+    """
+    progress = L.prepare(spark, events)
+    frames = [L.window_job(spark, events, s, progress=progress) for s in shapes]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -85,9 +90,10 @@ def resumed_fanout(
     first = events.where(F.col("arrival") < cut)
     rest = events.where(F.col("arrival") >= cut)
     outputs = []
+    first_progress = L.prepare(spark, first)
     for shape in shapes:
         base = f"{checkpoint}/{shape.window_type.lower()}"
-        step1 = L.job_step(spark, first, shape)
+        step1 = L.job_step(spark, first, shape, progress=first_progress)
         step1.emitted.write.mode("overwrite").parquet(f"{base}/emitted-1")
         step1.open.write.mode("overwrite").parquet(f"{base}/state/open")
         step1.high.write.mode("overwrite").parquet(f"{base}/state/high")
@@ -113,7 +119,7 @@ def resume_window_jobs(spark: SparkSession, folder: str, stop_at: str = "2024-03
 # -- lateness audits --------------------------------------------------------
 
 def _events_with_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return L.with_high_before(L.with_event_millis(valid_events(spark, folder)))
+    return L.prepare(spark, valid_events(spark, folder)).events
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +149,7 @@ def late_data_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_batch_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Closed windows whose streaming result lost late events (or is missing)."""
-    ev = L.with_high_before(L.with_event_millis(valid_events(spark, folder)))
+    ev = _events_with_progress(spark, folder)
     high = ev.agg(F.max("t_ms")).scalar()
     tumble = L.window_pairs(ev, L.TUMBLING_10S).withColumnRenamed("id", "key")
     late = L.is_late(L.DEFAULT_DELAY_MS)
@@ -160,9 +166,9 @@ def stream_batch_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_close_times(spark: SparkSession, folder: str) -> DataFrame:
     """For each emitted tumbling window: the arrival that closed it and the delay."""
-    ev = valid_events(spark, folder)
-    step = L.job_step(spark, ev, L.TUMBLING_10S)
-    return L.close_times(ev, step.emitted, L.TUMBLING_10S.size_ms)
+    progress = L.prepare(spark, valid_events(spark, folder))
+    step = L.job_step(spark, progress.events, L.TUMBLING_10S, progress=progress)
+    return L.close_times(progress.events, step.emitted, L.TUMBLING_10S.size_ms)
 
 
 def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,6 +194,9 @@ def slowest_partition_tumbling(spark: SparkSession, folder: str) -> DataFrame:
     """The tumbling job when progress follows the slowest topic partition."""
     from tempora.plans.tables import EVENT_TOPIC, topic
 
+    from tempora.sources.sinks import stage
+
     parts = topic(spark, folder, EVENT_TOPIC).select("partition").distinct()
-    out = L.slowest_partition_windows(valid_events(spark, folder), parts, L.TUMBLING_10S.size_ms)
+    events = stage(spark, valid_events(spark, folder), "events")
+    out = L.slowest_partition_windows(events, parts, L.TUMBLING_10S.size_ms)
     return out.select("key", "window_start", "window_end", "value", "window_type")

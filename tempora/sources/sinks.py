@@ -94,3 +94,17 @@ def merge_window_range(spark: SparkSession, rows: DataFrame, table: str, start:
     if current is not None:
         merged = current.where(~in_range).unionByName(merged.select(*current.columns))
     replace_table(spark, merged, table)
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Used where one input feeds several branches of a plan: each branch prunes
+    different columns, so Spark cannot share their exchanges and would
+    re-scan and re-parse the source per branch. The staged parquet copy is
+    read column-pruned by every branch, and it cuts the lineage, so a lost
+    executor costs a re-read instead of a recomputation from the topic.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -60,7 +60,8 @@ def process_batch(
         events = parsed.where(F.col("accepted")).select("topic", "partition", "offset", "id", "event_time", "value", "arrival")
         for shape in shapes:
             prev_high, prev_open = _previous_state(spark, checkpoint, shape, batch_id)
-            step = L.job_step(spark, events, shape, prev_high, prev_open, delay_ms)
+            progress = L.prepare(spark, events, prev_high, staged=False)
+            step = L.job_step(spark, events, shape, prev_high, prev_open, delay_ms, progress=progress)
             out_rows = L.as_result_rows(step.emitted)
             payloads = out_rows.select(result_payload(out_rows).alias("value"))
             payloads.write.mode("overwrite").text(os.path.join(output, TOPIC_OF[shape.window_type], f"batch={batch_id}"))
