@@ -184,10 +184,21 @@ def distinct_event_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages a producer sent more than once: equal key and payload bytes in one partition."""
-    msgs = distinct_messages(topic(spark, folder, EVENT_TOPIC).select("topic", "partition", "offset", "timestamp", "key", "value"))
-    # Binary columns group by their exact bytes (null equal to null); the
-    # aggregates are combined map-side, so a payload repeated at a huge
+    """Messages a producer sent more than once: equal key and payload bytes in one partition.
+
+    Payload bytes never cross a shuffle in bulk. A first pass groups the
+    messages by (partition, 64-bit digest of key and value), carrying only
+    ids, times and digests; groups with two or more messages are candidates.
+    Only candidate rows are then grouped by their exact bytes, so a digest
+    collision can never merge two different payloads. Null equals null.
+    """
+    raw = topic(spark, folder, EVENT_TOPIC)
+    digest = F.xxhash64(F.coalesce(F.col("key"), F.lit(b"")), F.col("key").isNull(), F.coalesce(F.col("value"), F.lit(b"")), F.col("value").isNull())
+    slim = distinct_messages(raw.select("topic", "partition", "offset", "timestamp", digest.alias("_h")))
+    candidates = slim.groupBy("partition", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("partition", "_h")
+    rows = raw.withColumn("_h", digest).join(candidates, ["partition", "_h"], "left_semi")
+    msgs = distinct_messages(rows.select("topic", "partition", "offset", "timestamp", "key", "value"))
+    # Aggregates are combined map-side, so a payload repeated at a huge
     # number of offsets still reduces to one row per task before the shuffle.
     grouped = msgs.groupBy("partition", "key", "value").agg(
         F.min("offset").alias("first_offset"),

@@ -31,10 +31,17 @@ def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
     return topic_text(_messages(spark, folder))
 
 
+def _actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient readings, one per message: parsed first, then de-duplicated on narrow rows."""
+    acts = parse_actions(topic(spark, folder, MESSAGE_TOPIC))
+    return acts.select("topic", "partition", "offset", "arrival", "user_id", "action").dropDuplicates(
+        ["topic", "partition", "offset"]
+    )
+
+
 def ingest_actions(spark: SparkSession, folder: str) -> DataFrame:
     """User id and action of every message, read leniently."""
-    acts = parse_actions(_messages(spark, folder))
-    return acts.select("partition", "offset", "arrival", "user_id", "action")
+    return _actions(spark, folder).select("partition", "offset", "arrival", "user_id", "action")
 
 
 def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +63,7 @@ def sliding_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_session_count(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per user in processing-time sessions with a 30-second gap."""
-    acts = parse_actions(_messages(spark, folder))
+    acts = _actions(spark, folder)
     out = W.session_sum(acts, ["user_id"], "arrival", GAP_MS, [W.Measure("events", F.lit(1), "count")])
     return out.withColumn("events", F.col("events").cast("bigint"))
 
