@@ -17,7 +17,8 @@ from tempora.operators.ingest import rejected_events, parse_events
 from tempora.operators.sketches import approx_distinct_exact_small, heavy_hitters, window_quantiles
 from tempora.plans.tables import EVENT_TOPIC, topic, valid_events
 from tempora.sources.sinks import stage
-from tempora.sources.topics import distinct_messages, end_offsets, from_start_offsets, start_offsets
+from tempora.session import scratch_path
+from tempora.sources.topics import captured_start_offsets, distinct_messages, end_offsets, from_start_offsets
 
 TUMBLE_MS = 10 * W.SECOND_MS
 SLIDE_MS = 5 * W.SECOND_MS
@@ -209,10 +210,17 @@ def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.where(F.col("copies") >= 2).select("partition", "first_offset", "last_offset", "copies", "span_ms")
 
 
-def scan_from_latest(spark: SparkSession, folder: str, start: str = "2024-03-05T00:00:00Z") -> DataFrame:
-    """Messages a reader started at ``start`` with latest offsets would see."""
+def scan_from_latest(
+    spark: SparkSession, folder: str, start: str = "2024-03-05T00:00:00Z", checkpoint: str | None = None
+) -> DataFrame:
+    """Messages a reader started at ``start`` with latest offsets would see.
+
+    The per-partition start offsets are captured once into the reader's
+    checkpoint folder and reused from there.
+    """
     msgs = distinct_messages(topic(spark, folder, EVENT_TOPIC).select("topic", "partition", "offset", "timestamp"))
-    starts = start_offsets(msgs, F.lit(start).cast("timestamp"))
+    checkpoint = checkpoint or scratch_path(spark, "scan-from-latest")
+    starts = captured_start_offsets(spark, msgs, F.lit(start).cast("timestamp"), checkpoint)
     return from_start_offsets(msgs, starts).select("partition", "offset", F.col("timestamp").alias("arrival"))
 
 

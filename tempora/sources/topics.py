@@ -138,3 +138,21 @@ def from_start_offsets(df: DataFrame, starts: DataFrame) -> DataFrame:
     partitions falls back to a shuffled join.
     """
     return df.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
+
+
+def captured_start_offsets(spark: SparkSession, df: DataFrame, start: Column, checkpoint: str) -> DataFrame:
+    """Start offsets captured once and kept with a job's checkpoint.
+
+    The first call computes them (see :func:`start_offsets`) and writes them
+    under ``checkpoint``; later calls, such as a restarted job, read the
+    stored offsets instead of recomputing them against a topic that has
+    grown in the meantime.
+    """
+    from tempora.sources.sinks import read_table_or_none
+
+    path = checkpoint.rstrip("/") + "/start-offsets"
+    stored = read_table_or_none(spark, path)
+    if stored is None:
+        start_offsets(df, start).write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+    return stored
