@@ -200,3 +200,49 @@ def slowest_partition_tumbling(spark: SparkSession, folder: str) -> DataFrame:
     events = stage(spark, valid_events(spark, folder), "events")
     out = L.slowest_partition_windows(events, parts, L.TUMBLING_10S.size_ms)
     return out.select("key", "window_start", "window_end", "value", "window_type")
+
+
+def late_audit_by_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window type and key: late pairs dropped, their value, and the largest lag behind progress.
+
+    The tumbling rows equal late_data_audit; the sliding and session rows
+    show what the other two jobs lose to the same delay.
+    """
+    pairs = L.late_pairs(_events_with_progress(spark, folder))
+    return pairs.groupBy("window_type", F.col("id").alias("key")).agg(
+        F.count(F.lit(1)).alias("late_events"),
+        F.sum("value").alias("late_value"),
+        F.max(F.col("high_before") - F.col("t_ms")).alias("max_behind_ms"),
+    )
+
+
+def partition_progress_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival minute: how far the slowest topic partition's event-time progress trails the fastest.
+
+    A partition's progress after a minute is the largest event time of its
+    valid events that arrived up to the end of that minute. ``skew_ms`` is
+    the fastest minus the slowest progress among partitions that have any;
+    it is what a job following its slowest partition waits for.
+    """
+    ev = L.with_event_millis(valid_events(spark, folder))
+    per = ev.groupBy(F.date_trunc("minute", "arrival").alias("minute"), "partition").agg(F.max("t_ms").alias("_m"))
+    # One row per (partition, arrival minute): bounded by partitions x minutes spanned.
+    upto = Window.partitionBy("partition").orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per = per.withColumn("_p", F.max("_m").over(upto))
+    minutes = per.select("minute").distinct()
+    parts = per.select("partition", F.col("minute").alias("_first"))
+    parts = parts.groupBy("partition").agg(F.min("_first").alias("_first"))
+    # Carry each partition's progress forward into minutes where it had no
+    # arrivals: each partition's minutes from its first arrival on.
+    last = per.agg(F.max("minute")).scalar()
+    grid = parts.select("partition", F.explode(F.sequence("_first", last, F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
+    grid = grid.join(minutes, "minute", "left_semi")
+    filled = grid.join(per.select("minute", "partition", "_p"), ["minute", "partition"], "left")
+    carry = Window.partitionBy("partition").orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = filled.withColumn("_p", F.max("_p").over(carry))
+    return filled.groupBy("minute").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.timestamp_millis(F.max("_p")).alias("fastest"),
+        F.timestamp_millis(F.min("_p")).alias("slowest"),
+        (F.max("_p") - F.min("_p")).alias("skew_ms"),
+    )

@@ -101,3 +101,23 @@ def test_heavy_keys_and_distinct_estimates(spark, small, model):
         assert abs(r.approx_keys - exact) <= 0.05 * exact
         if exact <= 100:
             assert r.approx_keys == exact
+
+
+def test_partition_progress_skew(spark, small, model):
+    ordered = sorted(model["ev"], key=lambda e: e["arrival"])
+    minutes = sorted({e["arrival"] // 60000 * 60000 for e in ordered})
+    prog, exp, i = {}, {}, 0
+    for m in minutes:
+        while i < len(ordered) and ordered[i]["arrival"] < m + 60000:
+            e = ordered[i]
+            prog[e["partition"]] = max(prog.get(e["partition"], e["t"]), e["t"])
+            i += 1
+        exp[m] = (len(prog), max(prog.values()) - min(prog.values()))
+    got = {tsms(r.minute): (r.partitions, r.skew_ms) for r in jobs.partition_progress_skew(spark, small).collect()}
+    assert got == exp
+
+
+def test_late_audit_by_shape_agrees_with_tumbling_audit(spark, small):
+    by_shape = {r.key: (r.late_events, r.late_value, r.max_behind_ms) for r in jobs.late_audit_by_shape(spark, small).collect() if r.window_type == "Tumbling"}
+    audit = {r.key: (r.late_events, r.late_value, r.max_behind_ms) for r in jobs.late_data_audit(spark, small).collect()}
+    assert by_shape == audit
