@@ -46,7 +46,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="tempora-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
     return local
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +61,13 @@ def write_text(df: DataFrame, path: str, line: str) -> None:
 
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A parquet table if it exists at ``path``, else None."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    """A parquet table if it exists at ``path``, else None (any file system)."""
+    try:
+        df = spark.read.parquet(path)
+        df.schema  # resolves the path
+        return df
+    except AnalysisException:
         return None
-    return spark.read.parquet(path)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:

@@ -43,8 +43,14 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     the session's cores with a round-robin exchange.
     """
     df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect):
+        # keep the scan as it is.
+        return df
+    if splits < cores:
         df = df.repartition(cores)
     return df
 

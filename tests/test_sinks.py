@@ -37,3 +37,23 @@ def test_backfill_merge_replaces_only_the_range(spark, tmp_path):
     merge_window_range(spark, new, table, start, end)
     got = sorted((r.window_start, r.value) for r in spark.read.parquet(table).collect())
     assert got == [(at(0), 1.0), (at(3_600_000), 9.0)]
+
+
+def test_published_events_read_back_as_the_same_events(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tempora.operators.ingest import accepted_events
+    from tempora.plans.results import publish_events
+    from tempora.plans.tables import valid_events
+    from tempora.sources.sinks import write_topic_folder
+    from tempora.sources.topics import read_topic
+
+    msgs = publish_events(spark, small).withColumn("topic", F.lit("input_events"))
+    folder = str(tmp_path / "input_events")
+    write_topic_folder(msgs.select("topic", "key", F.col("payload").cast("binary").alias("value"), F.current_timestamp().alias("timestamp")), folder, partitions=2)
+    back = accepted_events(read_topic(spark, folder))
+    got = sorted((r.id, r.event_time, r.value) for r in back.collect())
+    src = sorted((r.id, r.event_time, r.value) for r in valid_events(spark, small).collect())
+    assert got == src
+    offsets = read_topic(spark, folder).groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n")).collect()
+    assert all(r.lo == 0 and r.hi == r.n - 1 for r in offsets)
