@@ -97,3 +97,33 @@ def start_window_jobs(
 def read_outputs(spark: SparkSession, output: str, shape: L.Shape) -> DataFrame:
     """The JSON results a job has published for one window type."""
     return spark.read.text(os.path.join(output, TOPIC_OF[shape.window_type]))
+
+
+def watermarked_window_sums(
+    events: DataFrame, shape: L.Shape, delay: str = "2 seconds", key: str = "id"
+) -> DataFrame:
+    """The built-in streaming form of a window job: watermark plus window aggregation.
+
+    Use with append output mode: each window is emitted once when the
+    watermark (largest event time seen, minus ``delay``) passes its end.
+    Spark advances the watermark once per micro-batch, so rows of one batch
+    never make each other late; :func:`start_window_jobs` applies the exact
+    per-message rule instead. Sessions need a grouping key and append mode.
+    """
+    from tempora.operators.windows import floor_to_millis
+
+    ev = events.withColumn("event_time", floor_to_millis("event_time")).withWatermark("event_time", delay)
+    if shape.is_session:
+        w = F.session_window("event_time", f"{shape.gap_ms} milliseconds")
+    elif shape.slide_ms:
+        w = F.window("event_time", f"{shape.size_ms} milliseconds", f"{shape.slide_ms} milliseconds")
+    else:
+        w = F.window("event_time", f"{shape.size_ms} milliseconds")
+    agg = ev.groupBy(F.col(key).alias("key"), w.alias("w")).agg(F.sum("value").alias("value"))
+    return agg.select(
+        "key",
+        "value",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        F.lit(shape.window_type).alias("window_type"),
+    )

@@ -48,3 +48,24 @@ def test_stream_in_three_batches_equals_batch(spark, tmp_path):
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
     assert spark.read.parquet(str(out / "quarantine")).count() == 1
+
+
+def test_builtin_watermark_stream_emits_closed_windows(spark, tmp_path):
+    from tempora.streaming.window_jobs import watermarked_window_sums
+
+    # Ordered input plus a far-future row that closes every earlier window.
+    triples = [("a", 0, 1), ("a", 4999, 2), ("a", 5000, 4), ("b", 7000, 64), ("a", 9999, 8), ("a", 10000, 16), ("a", 40000, 32), ("z", 500000, 0)]
+    rows = [(k, at(t), float(v)) for k, t, v in triples]
+    src = tmp_path / "events"
+    spark.createDataFrame(rows, "id string, event_time timestamp, value double").write.parquet(str(src))
+    stream = spark.readStream.schema("id string, event_time timestamp, value double").parquet(str(src))
+    sums = watermarked_window_sums(stream, L.TUMBLING_10S)
+    out = tmp_path / "out"
+    q = (
+        sums.writeStream.outputMode("append").format("parquet")
+        .option("checkpointLocation", str(tmp_path / "ckpt")).option("path", str(out))
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = {(r.key, r.window_start): r.value for r in spark.read.parquet(str(out)).collect()}
+    assert got == {("a", at(0)): 15.0, ("b", at(0)): 64.0, ("a", at(10000)): 16.0, ("a", at(40000)): 32.0}
