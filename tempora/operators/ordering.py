@@ -84,7 +84,9 @@ def with_prior(
     else:
         raise ValueError(f"unknown kind {kind!r}")
     ranked = base.withColumn("_within", within)
-    summary = ranked.groupBy(inst).agg(per_inst.alias("m"))
+    # The summary is a partial aggregate of the input itself, so the heavy
+    # rows are shuffled only once (for the ranking window).
+    summary = base.groupBy(inst).agg(per_inst.alias("m"))
     prefix = _prefix_table(summary, inst, kind, _LEVELS).withColumnRenamed("before", "_before")
     joined = ranked.join(prefix, inst, "left")
     return joined.withColumn(out, _combine(kind, F.col("_before"), F.col("_within"))).drop(inst, "_within", "_before")
