@@ -69,3 +69,29 @@ def test_builtin_watermark_stream_emits_closed_windows(spark, tmp_path):
     q.awaitTermination()
     got = {(r.key, r.window_start): r.value for r in spark.read.parquet(str(out)).collect()}
     assert got == {("a", at(0)): 15.0, ("b", at(0)): 64.0, ("a", at(10000)): 16.0, ("a", at(40000)): 32.0}
+
+
+def test_running_count_stream_continues_across_batches_and_restart(spark, tmp_path):
+    from tempora.streaming.consumers import start_running_count
+
+    rows = [("input-topic", i % 2, i // 2, at(1000 * i), None, b"ping") for i in range(30)]
+    src = tmp_path / "topic"
+
+    def land(n):
+        part = rows[n * 10:(n + 1) * 10]
+        spark.createDataFrame(part, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(str(src / f"b{n}"))
+
+    out, ckpt = tmp_path / "out", tmp_path / "ckpt"
+
+    def run():
+        stream = read_topic_stream(spark, str(src / "b*"), max_files_per_trigger=1)
+        start_running_count(spark, stream, str(out), str(ckpt), trigger={"availableNow": True}).awaitTermination()
+
+    land(0)
+    land(1)
+    run()
+    # The job stops here; more messages land, and it restarts on its checkpoint.
+    land(2)
+    run()
+    got = {(r.partition, r.offset): r["count"] for r in spark.read.parquet(str(out / "counts")).collect()}
+    assert got == {(i % 2, i // 2): i + 1 for i in range(30)}
