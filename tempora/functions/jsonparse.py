@@ -127,7 +127,18 @@ def epoch_seconds_millis(v: Column) -> Column:
     """
     ok = is_integer(v) | (json_type(v).startswith("DECIMAL") & (decimal_scale(v) <= 9))
     seconds = F.try_variant_get(v, "$", "decimal(38,9)")
-    return F.when(ok, F.floor(seconds * F.lit(1000)).cast("bigint"))
+    return in_timestamp_range(F.when(ok, F.floor(seconds * F.lit(1000)).try_cast("bigint")))
+
+
+# Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z:
+# the instants a timestamp column can hold.
+MIN_EPOCH_MS = -62_135_596_800_000
+MAX_EPOCH_MS = 253_402_300_799_999
+
+
+def in_timestamp_range(ms: Column) -> Column:
+    """Epoch milliseconds kept only when a timestamp can hold them (else null)."""
+    return F.when((ms >= MIN_EPOCH_MS) & (ms <= MAX_EPOCH_MS), ms)
 
 
 def zoned_text_millis(v: Column) -> Column:

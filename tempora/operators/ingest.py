@@ -81,7 +81,9 @@ def parse_events(df: DataFrame) -> DataFrame:
     zoned = F.when((tts == "STRING") & F.col("_tstext").rlike(J.ISO_ZONED_PATTERN), F.unix_millis(F.try_to_timestamp(F.col("_tstext"))))
     scale = F.regexp_extract(tts, r"^DECIMAL\(\d+,(\d+)\)$", 1).try_cast("int")
     epoch_ok = tts.isin(*J.INTEGER_TYPES) | (tts.startswith("DECIMAL") & (scale <= 9))
-    epoch = F.when(epoch_ok, F.floor(F.try_variant_get(F.col("_j.timestamp"), "$", "decimal(38,9)") * 1000).cast("bigint"))
+    epoch = J.in_timestamp_range(
+        F.when(epoch_ok, F.floor(F.try_variant_get(F.col("_j.timestamp"), "$", "decimal(38,9)") * 1000).try_cast("bigint"))
+    )
     number = tval.isin(*J.INTEGER_TYPES) | tval.startswith("DECIMAL") | tval.isin("DOUBLE", "FLOAT")
     value = (
         F.when(F.col("_j.value").isNull() | (tval == "VOID"), F.lit(0.0))

@@ -14,6 +14,11 @@ EVENT_CASES = [
     ('{"id":"a","timestamp":1704067201.999999999,"value":1}', ("a", 1999, 1.0)),
     ('{"id":"a","timestamp":1704067201.9999999999,"value":1}', None),
     ('{"id":"a","timestamp":"2024-01-01 00:00:01","value":1}', None),
+    ('{"id":"a","timestamp":99999999999999999999,"value":1}', None),
+    ('{"id":"a","timestamp":-99999999999999.5,"value":1}', None),
+    ('{"id":"a","timestamp":1e9,"value":1}', None),
+    ('{"id":"a","timestamp":"2024-02-30T00:00:01Z","value":1}', None),
+    ('{"id":"a","timestamp":"2024-01-01T00:00:01Z","value":1e400}', ("a", 1000, float("inf"))),
     ('{"id":"a","value":1}', None),
     ('{"id":"a","timestamp":null,"value":1}', None),
     ('{"timestamp":"2024-01-01T00:00:01Z","value":1}', None),
