@@ -116,10 +116,28 @@ def decimal_scale(v: Column) -> Column:
 
 
 def as_text(v: Column) -> Column:
-    """A scalar variant as text: strings as is, numbers and booleans as JSON text."""
+    """A scalar variant as text: strings as is, integers and booleans as JSON text."""
     return F.variant_get(v, "$", "string")
 
 
+def raw_number_text(text: Column, field: str) -> Column:
+    """The JSON text of the last number given for ``field`` in an object's text.
+
+    Variants normalise decimals (0.0 reads back as 0), so a non-integer
+    number's own spelling is taken from the payload. The greedy prefix picks
+    the last occurrence, matching the last-wins rule for repeated fields.
+    """
+    pattern = r'(?s).*"' + field + r'"\s*:\s*(-?\d[0-9.eE+-]*)'
+    return F.regexp_extract(text, pattern, 1)
+
+
+def scalar_text(v: Column, text: Column, field: str) -> Column:
+    """A scalar field as its JSON text: strings as is, numbers as written, booleans."""
+    t = json_type(v)
+    fractional = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    return F.when(fractional, raw_number_text(text, field)).otherwise(as_text(v))
+
+
 def epoch_seconds_millis(v: Column) -> Column:
     """Epoch seconds (integer or up to nine decimals) floored to epoch milliseconds.
 

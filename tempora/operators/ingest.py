@@ -93,7 +93,7 @@ def parse_events(df: DataFrame) -> DataFrame:
     fields = _once(
         typed,
         ids + ["raw"],
-        id=F.when(id_ok, J.as_text(F.col("_j.id"))),
+        id=F.when(id_ok, J.scalar_text(F.col("_j.id"), F.col("raw"), "id")),
         event_time=F.timestamp_millis(F.coalesce(zoned, epoch)),
         value=value,
         _shape_ok=F.col("_j").isNotNull() & J.only_keys(F.col("_keys"), EVENT_FIELDS),
@@ -128,13 +128,13 @@ def rejected_events(df: DataFrame) -> DataFrame:
     return ev.dropDuplicates(["topic", "partition", "offset"])
 
 
-def _lenient_text(v: Column) -> Column:
+def _lenient_text(v: Column, text: Column, field: str) -> Column:
     """A field's text: strings as is, numbers/booleans as JSON text, null as 'null', containers ''."""
     return (
         F.when(v.isNull(), F.lit(UNKNOWN))
         .when(F.is_variant_null(v), F.lit("null"))
         .when(J.is_container(v), F.lit(""))
-        .otherwise(J.as_text(v))
+        .otherwise(J.scalar_text(v, text, field))
     )
 
 
@@ -148,6 +148,7 @@ def parse_actions(df: DataFrame) -> DataFrame:
     parsed = _once(
         df.withColumnRenamed("timestamp", "arrival"),
         ["topic", "partition", "offset", "arrival"],
+        _text=F.coalesce(text, F.lit("")),
         _w=J.parse_wrapped(F.coalesce(text, F.lit("")), ACTION_FIELDS),
     ).withColumn("_j", J.single_object(F.col("_w")))
     return parsed.select(
@@ -155,8 +156,8 @@ def parse_actions(df: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "arrival",
-        F.when(F.col("_j").isNull(), F.lit(UNKNOWN)).otherwise(_lenient_text(F.col("_j.userId"))).alias("user_id"),
-        F.when(F.col("_j").isNull(), F.lit(UNKNOWN)).otherwise(_lenient_text(F.col("_j.action"))).alias("action"),
+        F.when(F.col("_j").isNull(), F.lit(UNKNOWN)).otherwise(_lenient_text(F.col("_j.userId"), F.col("_text"), "userId")).alias("user_id"),
+        F.when(F.col("_j").isNull(), F.lit(UNKNOWN)).otherwise(_lenient_text(F.col("_j.action"), F.col("_text"), "action")).alias("action"),
     )
 
 

@@ -24,6 +24,8 @@ EVENT_CASES = [
     ('{"timestamp":"2024-01-01T00:00:01Z","value":1}', None),
     ('{"id":null,"timestamp":"2024-01-01T00:00:01Z","value":1}', None),
     ('{"id":7,"timestamp":"2024-01-01T00:00:01Z","value":1}', ("7", 1000, 1.0)),
+    ('{"id":0.0,"timestamp":"2024-01-01T00:00:01Z","value":1}', ("0.0", 1000, 1.0)),
+    ('{"id":1.50,"id":2.5e3,"timestamp":"2024-01-01T00:00:01Z"}', ("2.5e3", 1000, 0.0)),
     ('{"id":true,"timestamp":"2024-01-01T00:00:01Z"}', ("true", 1000, 0.0)),
     ('{"id":{"x":1},"timestamp":"2024-01-01T00:00:01Z"}', None),
     ('{"id":"a","timestamp":"2024-01-01T00:00:01Z","value":null}', ("a", 1000, 0.0)),
@@ -70,6 +72,7 @@ ACTION_CASES = [
     ('{"userId":"u1","action":"click"}', ("u1", "click")),
     ('{"action":"view"}', ("unknown", "view")),
     ('{"userId":42}', ("42", "unknown")),
+    ('{"userId":1.0,"action":-0.50}', ("1.0", "-0.50")),
     ('{"userId":true}', ("true", "unknown")),
     ('{"userId":null}', ("null", "unknown")),
     ('{"userId":{"a":1}}', ("", "unknown")),
