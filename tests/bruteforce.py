@@ -21,7 +21,10 @@ def iso_ms(s):
     base = s[:19]
     frac = m.group(1) or ""
     zone = m.group(2)
-    d = dt.datetime.strptime(base, "%Y-%m-%dT%H:%M:%S")
+    try:
+        d = dt.datetime.strptime(base, "%Y-%m-%dT%H:%M:%S")
+    except ValueError:
+        return None
     if zone != "Z":
         sign = 1 if zone[0] == "+" else -1
         off = dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
@@ -56,6 +59,8 @@ def strict_event(v):
         txt = t[1]
         if not re.match(r"^-?\d+(\.\d{1,9})?$", txt): return None
         ms = math.floor(Decimal(txt) * 1000)
+        # Only instants a timestamp column can hold (years 1 to 9999).
+        if not -62_135_596_800_000 <= ms <= 253_402_300_799_999: return None
     else: return None
     val = d.get("value", None)
     if val is None: x = 0.0
@@ -102,3 +107,42 @@ def sessions(evs, key, gap):
                 cur = [e["t"], e["t"], e["value"], 1]
         out[(k, cur[0])] = (cur[1] + gap, cur[2], cur[3])
     return out
+
+
+def strict_result(v):
+    """(key, value, start_ms, end_ms, type) of a complete window result, else None."""
+    if v is None:
+        return None
+    try:
+        s = v.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+    try:
+        pairs = json.loads(s, object_pairs_hook=lambda kv: ("OBJ", kv), parse_float=lambda x: ("NUM", x), parse_int=lambda x: ("NUM", x), parse_constant=lambda x: (_ for _ in ()).throw(ValueError()))
+    except Exception:
+        return None
+    if not (isinstance(pairs, tuple) and pairs[0] == "OBJ"):
+        return None
+    keys = [k for k, _ in pairs[1]]
+    need = ["key", "value", "windowStart", "windowEnd", "windowType"]
+    if any(keys.count(k) != 1 for k in need):
+        return None
+    d = dict(pairs[1])
+
+    def bound(x):
+        if isinstance(x, str):
+            return iso_ms(x)
+        if isinstance(x, tuple) and x[0] == "NUM" and re.match(r"^-?\d+(\.\d{1,9})?$", x[1]):
+            ms = math.floor(Decimal(x[1]) * 1000)
+            # Only instants a timestamp column can hold (years 1 to 9999).
+            return ms if -62_135_596_800_000 <= ms <= 253_402_300_799_999 else None
+        return None
+
+    if not isinstance(d["key"], str) or not isinstance(d["windowType"], str):
+        return None
+    if not (isinstance(d["value"], tuple) and d["value"][0] == "NUM"):
+        return None
+    a, b = bound(d["windowStart"]), bound(d["windowEnd"])
+    if a is None or b is None:
+        return None
+    return (d["key"], float(d["value"][1]), a, b, d["windowType"])
