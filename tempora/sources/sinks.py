@@ -81,20 +81,35 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
 
 
+RESULT_PARTITIONS = ["window_type", "day"]
+
+
 def merge_window_range(spark: SparkSession, rows: DataFrame, table: str, start: str, end: str) -> None:
     """Replace the windows of a results table that start in [start, end).
 
-    Windows outside the range are kept as they are; running the same merge
-    twice leaves the table unchanged. The new content is staged before it
-    replaces the table, so the merge may read the table it rewrites.
+    The table is laid out by window type and UTC day of ``window_start``;
+    only the day partitions the range touches are rewritten (dynamic
+    partition overwrite), so a backfill costs the size of its range, not of
+    the table. Windows outside the range are kept as they are, and running
+    the same merge twice leaves the table unchanged. The new content of the
+    touched partitions is staged before it replaces them, so the merge may
+    read the partitions it rewrites.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     in_range = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
-    merged = rows.where(in_range)
+    touched = (F.col("day") >= F.to_date(lo)) & (F.col("day") <= F.to_date(hi - F.expr("INTERVAL 1 MILLISECOND")))
+    merged = rows.where(in_range).withColumn("day", F.to_date("window_start"))
     current = read_table_or_none(spark, table)
     if current is not None:
-        merged = current.where(~in_range).unionByName(merged.select(*current.columns))
-    replace_table(spark, merged, table)
+        kept = current.where(touched & ~in_range)
+        merged = kept.unionByName(merged.select(*kept.columns))
+    staged = stage(spark, merged, "backfill")
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*RESULT_PARTITIONS)
+        .parquet(table)
+    )
 
 
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
