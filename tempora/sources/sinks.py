@@ -70,17 +70,6 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace a parquet table with ``df``, which may read the table itself.
-
-    The new content is written to a staging folder first (cutting the
-    lineage back to the old files), then copied over the table.
-    """
-    staging = scratch_path(spark, "stage-" + os.path.basename(path.rstrip("/")))
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-
-
 RESULT_PARTITIONS = ["window_type", "day"]
 
 
