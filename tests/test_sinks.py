@@ -64,3 +64,22 @@ def test_published_events_read_back_as_the_same_events(spark, small, tmp_path):
     assert got == src
     offsets = read_topic(spark, folder).groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n")).collect()
     assert all(r.lo == 0 and r.hi == r.n - 1 for r in offsets)
+
+
+def test_text_and_json_outputs_round_trip(spark, small, tmp_path):
+    import json
+
+    from tempora.plans.messages import count_report
+    from tempora.plans.results import export_results
+    from tempora.sources.sinks import write_json_outputs, write_text
+
+    lines = count_report(spark, small)
+    write_text(lines, str(tmp_path / "lines"), "line")
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "lines")).collect()) == sorted(r.line for r in lines.collect())
+
+    msgs = export_results(spark, small)
+    write_json_outputs(msgs, str(tmp_path / "out"), "topic", "payload")
+    for name in ("tumbling_window_out", "sliding_window_out", "session_window_out"):
+        back = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "out" / f"topic={name}")).collect()]
+        assert len(back) == msgs.where(msgs.topic == name).count()
+        assert {m["windowType"] for m in back} == {name.split("_")[0].capitalize()}
