@@ -85,8 +85,12 @@ def resumed_fanout(
     and the remaining arrivals. The union of both runs' output equals one
     uninterrupted run.
     """
+    from tempora.sources.sinks import stage
+
     checkpoint = checkpoint or scratch_path(spark, "resume-window-jobs")
     cut = F.lit(stop_at).cast("timestamp")
+    # Read and validate the topic once; both runs take their arrivals from it.
+    events = stage(spark, events, "events")
     first = events.where(F.col("arrival") < cut)
     rest = events.where(F.col("arrival") >= cut)
     outputs = []
