@@ -162,3 +162,32 @@ def captured_start_offsets(spark: SparkSession, df: DataFrame, start: Column, ch
         start_offsets(df, start).write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
     return stored
+
+
+def read_topic_stream_from(spark: SparkSession, path: str, starting: str, checkpoint: str) -> DataFrame:
+    """A landed topic as a stream, from the earliest or the latest offsets.
+
+    File sources have no notion of "latest": for ``starting="latest"`` each
+    partition's next offset is captured once, when the job first starts, and
+    kept under ``checkpoint``; a restarted job reuses the stored offsets, so
+    it neither skips nor repeats messages. Messages before those offsets are
+    filtered out by a join with the (partition-sized) offsets table.
+    """
+    stream = read_topic_stream(spark, path)
+    if starting == "earliest":
+        return stream
+    if starting != "latest":
+        raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
+    from tempora.sources.sinks import read_table_or_none
+
+    where = checkpoint.rstrip("/") + "/start-offsets"
+    stored = read_table_or_none(spark, where)
+    if stored is None:
+        landed = spark.read.schema(TOPIC_SCHEMA).parquet(path)
+        nxt = landed.groupBy("topic", "partition").agg((F.max("offset") + F.lit(1)).alias("start_offset"))
+        nxt.write.mode("overwrite").parquet(where)
+        stored = spark.read.parquet(where)
+    # Partitions created after the capture start at their first offset.
+    joined = stream.join(stored, ["topic", "partition"], "left")
+    kept = joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
+    return kept.drop("start_offset")

@@ -95,3 +95,22 @@ def test_running_count_stream_continues_across_batches_and_restart(spark, tmp_pa
     run()
     got = {(r.partition, r.offset): r["count"] for r in spark.read.parquet(str(out / "counts")).collect()}
     assert got == {(i % 2, i // 2): i + 1 for i in range(30)}
+
+
+def test_stream_from_latest_skips_messages_landed_before_the_start(spark, tmp_path):
+    from tempora.sources.topics import read_topic_stream_from
+
+    rows = [("input-topic", i % 2, i // 2, at(1000 * i), None, b"x") for i in range(20)]
+    src = tmp_path / "topic"
+    spark.createDataFrame(rows[:10], TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(str(src))
+    ckpt = tmp_path / "ckpt"
+    stream = read_topic_stream_from(spark, str(src), "latest", str(ckpt))
+    spark.createDataFrame(rows[10:], TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(str(src))
+    out = tmp_path / "out"
+    q = (
+        stream.writeStream.format("parquet").option("path", str(out))
+        .option("checkpointLocation", str(ckpt / "stream")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(str(out)).collect())
+    assert got == sorted((i % 2, i // 2) for i in range(10, 20))
