@@ -121,3 +121,75 @@ def test_late_audit_by_shape_agrees_with_tumbling_audit(spark, small):
     by_shape = {r.key: (r.late_events, r.late_value, r.max_behind_ms) for r in jobs.late_audit_by_shape(spark, small).collect() if r.window_type == "Tumbling"}
     audit = {r.key: (r.late_events, r.late_value, r.max_behind_ms) for r in jobs.late_data_audit(spark, small).collect()}
     assert by_shape == audit
+
+
+def test_late_events_and_all_three_jobs(spark, small, model):
+    order, high = model["order"], model["high"]
+    late, tumbling, sliding = set(), collections.defaultdict(float), collections.defaultdict(float)
+    for e in order:
+        mb = e["mb"]
+        ws = e["t"] // 10000 * 10000
+        if mb is not None and ws + 12000 <= mb:
+            late.add((e["partition"], e["offset"], "Tumbling", ws))
+        else:
+            tumbling[(e["id"], ws)] += e["value"]
+        for k in range(2):
+            ws = (e["t"] // 5000 - k) * 5000
+            if mb is not None and ws + 12000 <= mb:
+                late.add((e["partition"], e["offset"], "Sliding", ws))
+            else:
+                sliding[(e["id"], ws)] += e["value"]
+        if mb is not None and e["t"] + 32000 <= mb:
+            late.add((e["partition"], e["offset"], "Session", e["t"]))
+    got = {(r.partition, r.offset, r.window_type, tsms(r.window_start)) for r in jobs.late_events(spark, small).collect()}
+    assert got == late
+    kept = [e for e in order if not (e["mb"] is not None and e["t"] + 32000 <= e["mb"])]
+    sessions = {k: v for k, v in B.sessions(kept, "id", 30000).items() if v[0] + 2000 <= high}
+    expected = {("Tumbling",) + k: v for k, v in tumbling.items() if k[1] + 12000 <= high}
+    expected.update({("Sliding",) + k: v for k, v in sliding.items() if k[1] + 12000 <= high})
+    expected.update({("Session",) + k: v[1] for k, v in sessions.items()})
+    got = {(r.window_type, r.key, tsms(r.window_start)): r.value for r in jobs.window_fanout(spark, small).collect()}
+    assert got.keys() == expected.keys() and all(close(got[k], expected[k]) for k in expected)
+
+
+def test_export_metrics_text(spark, small):
+    msgs = sorted(B.dedup(B.load(small, "message_topic")), key=lambda r: (r[3], r[1], r[2]))
+
+    def stamp(ms):
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+        return t.strftime("%Y-%m-%dT%H:%M:%S") + (f".{ms % 1000:03d}" if ms % 1000 else "") + "Z"
+
+    expected = {(r[1], r[2]): '{"metric":"TotalMessages","count":%d,"timestamp":"%s"}' % (i + 1, stamp(r[3])) for i, r in enumerate(msgs)}
+    got = {(r.partition, r.offset): r.payload for r in messages.export_metrics(spark, small).collect()}
+    assert got == expected
+
+
+def test_results_upsert_and_repeated_deliveries(spark, small):
+    by = collections.defaultdict(list)
+    for r in B.dedup(B.load(small, "result_topic")):
+        x = B.strict_result(r[5])
+        if x:
+            key, val, start, end, wtype = x
+            by[(wtype, key, start, end)].append(((r[3], r[0], r[1], r[2]), val))
+    upsert = {k: (max(v)[1], max(v)[0][0], len(v)) for k, v in by.items()}
+    got = {(r.window_type, r.key, tsms(r.window_start), tsms(r.window_end)): (r.value, tsms(r.last_arrival), r.deliveries) for r in results.results_upsert(spark, small).collect()}
+    assert got == upsert
+    repeated = {k for k, v in by.items() if len(v) >= 2}
+    got = {(r.window_type, r.key, tsms(r.window_start), tsms(r.window_end)) for r in results.repeated_deliveries(spark, small).collect()}
+    assert got == repeated
+
+
+def test_session_stats_and_coarse_sessions(spark, small, model):
+    fine = B.sessions(model["ev"], "id", 30000)
+    stats = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for (k, start), (end, _value, n) in fine.items():
+        s = stats[k]
+        s[0] += 1
+        s[1] += n
+        s[2] += end - start
+        s[3] = max(s[3], end - start)
+    got = {r.key: [r.sessions, r.events, r.total_ms, r.longest_ms] for r in events.session_stats(spark, small).collect()}
+    assert got == dict(stats)
+    coarse = B.sessions(model["ev"], "id", 6 * 3_600_000)
+    got = {(r.key, tsms(r.window_start)): tsms(r.window_end) for r in events.coarse_sessions(spark, small).collect()}
+    assert got == {k: v[0] for k, v in coarse.items()}
