@@ -193,3 +193,20 @@ def test_session_stats_and_coarse_sessions(spark, small, model):
     coarse = B.sessions(model["ev"], "id", 6 * 3_600_000)
     got = {(r.key, tsms(r.window_start)): tsms(r.window_end) for r in events.coarse_sessions(spark, small).collect()}
     assert got == {k: v[0] for k, v in coarse.items()}
+
+
+def test_daily_totals_global_rate_and_closed_windows(spark, small, model):
+    daily, rate, tumbling = collections.defaultdict(float), collections.defaultdict(lambda: [0, 0.0]), collections.defaultdict(float)
+    for e in model["ev"]:
+        daily[(e["id"], e["t"] // 86_400_000 * 86_400_000)] += e["value"]
+        g = rate[e["t"] // 10000 * 10000]
+        g[0] += 1
+        g[1] += e["value"]
+        tumbling[(e["id"], e["t"] // 10000 * 10000)] += e["value"]
+    got = {(r.key, tsms(r.window_start)): r.value for r in events.daily_key_totals(spark, small).collect()}
+    assert got.keys() == daily.keys() and all(close(got[k], daily[k]) for k in daily)
+    got = {tsms(r.window_start): (r.events, r.value) for r in events.global_event_rate(spark, small).collect()}
+    assert got.keys() == rate.keys() and all(got[k][0] == rate[k][0] and close(got[k][1], rate[k][1]) for k in rate)
+    closed = {k: v for k, v in tumbling.items() if k[1] + 12000 <= model["high"]}
+    got = {(r.key, tsms(r.window_start)): r.value for r in events.closed_windows(spark, small).collect()}
+    assert got.keys() == closed.keys() and all(close(got[k], closed[k]) for k in closed)
