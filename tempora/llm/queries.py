@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import byte_pairs, language, packing, personal_data, shards, simhash
+from tempora.llm import byte_pairs, language, near_vectors, packing, personal_data, shards, simhash, top_vectors, url_templates
+
+# Rules for urls, by host suffix and path prefix; the longest that fits decides.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +41,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and duplicate group of every embedding at a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    return top_vectors.top_by_inner_product(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every crawled page by its url."""
+    return url_templates.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts, all spans, and a digest of the validated ones."""
     found = personal_data.personal_data(read_table(spark, folder, "documents"))
