@@ -90,7 +90,10 @@ def close_fingerprints(prints: DataFrame, max_distance: int, segments: int = 2)
         return F.struct(F.lit(i).cast("tinyint").alias("segment"), value.alias("value"))
 
     filed = prints.select(F.col("node").alias("a"), F.col("fingerprint").alias("of_a"), F.explode(F.array(*[key(i, segment(i)) for i in range(segments)])).alias("key"))
-    wanted = F.flatten(F.array(*[F.transform(_ball(segment(i), bits, max_distance // segments), lambda v, i=i: key(i, v)) for i in range(segments)]))
+    def around(i: int) -> Column:
+        return F.transform(_ball(segment(i), bits, max_distance // segments), lambda value: key(i, value))
+
+    wanted = F.flatten(F.array(*[around(i) for i in range(segments)]))
     probes = prints.select(F.col("node").alias("b"), F.col("fingerprint").alias("of_b"), F.explode(wanted).alias("key"))
     apart = F.bit_count(F.col("of_a").bitwiseXOR(F.col("of_b")))
     return filed.join(probes, (filed["key"] == probes["key"]) & (F.col("of_a") != F.col("of_b")) & (apart <= max_distance)).select("a", "b")

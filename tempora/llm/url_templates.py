@@ -23,6 +23,8 @@ PRIOR_LABELS = 5.0
 # Standard errors within which a branch looks like its parent.
 SIMILAR = 2.0
 REJECT_SHARE = 0.9
+# What is assumed of a host without labels, which is never enough to reject.
+UNKNOWN_SHARE = 0.5
 
 
 def host_of(url: Column) -> Column:
@@ -88,9 +90,8 @@ def blocked_shares(urls: DataFrame) -> DataFrame:
         F.when(F.col("merged"), F.col("all_labels")).otherwise(F.col("labels")).alias("labels"),
         F.when(F.col("merged"), F.col("all_bad")).otherwise(F.col("bad")).alias("bad"),
     )
-    overall = leaves.agg((F.sum("bad") / F.nullif(F.sum("labels"), F.lit(0))).alias("share")).first()["share"] or 0.0
     steps = F.array_sort(F.collect_list(F.struct(F.size("node").alias("depth"), "labels", "bad")))
-    smoothed = F.aggregate(steps, F.lit(float(overall)), lambda share, s: (s["bad"] + PRIOR_LABELS * share) / (s["labels"] + PRIOR_LABELS))
+    smoothed = F.aggregate(steps, F.lit(UNKNOWN_SHARE), lambda share, s: (s["bad"] + PRIOR_LABELS * share) / (s["labels"] + PRIOR_LABELS))
     return chains.select("host", "template", "node").join(judged, ["host", "node"]).groupBy("host", "template").agg(smoothed.alias("blocked_share"))
 
 
