@@ -10,8 +10,8 @@ file is one batch of new messages) and return what the sink received:
 * :func:`idle_session_close` -- per-user sessions closed by a wall-clock
   timeout through ``applyInPandasWithState``, even when no message follows.
 
-Landing copies of a message carry the same record time, so they are removed
-with ``dropDuplicatesWithinWatermark`` on the record time.
+Landing copies of a message are removed by message id, with no time limit: a
+partition that lands hours late is still counted in full.
 """
 
 from __future__ import annotations
@@ -26,28 +26,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tempora.operators.ingest import parse_actions
 from tempora.operators.reports import RUNNING_METRIC
-from tempora.plans.tables import MESSAGE_TOPIC
+from tempora.plans.tables import MESSAGE_TOPIC, table_path
 from tempora.session import ensure_utc, scratch_path
 from tempora.sources.sinks import read_table_or_none
-from tempora.sources.topics import TOPIC_SCHEMA
-
-DEDUP_HORIZON = "1 hour"
+from tempora.sources.topics import MESSAGE_ID, read_topic_stream
 
 
 def topic_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landed topic table of a folder, read as a stream with its declared schema."""
     ensure_utc(spark)
-    raw = (
-        spark.readStream.schema(TOPIC_SCHEMA)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
-    )
-    return raw.withWatermark("timestamp", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    # Written as a pattern, the path may be a folder of files or one file.
+    return read_topic_stream(spark, f"{table_path(folder, name)[:-1]}[t]").dropDuplicates(MESSAGE_ID)
 
 
 def _collect_to(path: str):
     def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
     return write
 
@@ -128,13 +122,12 @@ def idle_session_close(
     folder: str,
     checkpoint: str | None = None,
     timeout_ms: int = 30_000,
-    max_wait_s: float = 90.0,
 ) -> DataFrame:
     """Per-user processing-time sessions, each emitted when the user has been idle for the timeout.
 
     Runs with a one-second processing-time trigger so that timeouts fire on
     empty batches after the input stops, and stops once every open session
-    has been closed (or after ``max_wait_s``).
+    has been closed.
     """
     checkpoint = checkpoint or scratch_path(spark, "idle-session-close")
     msgs = parse_actions(topic_stream(spark, folder, MESSAGE_TOPIC)).select("user_id", "arrival")
@@ -149,22 +142,21 @@ def idle_session_close(
         .trigger(processingTime="1 second")
         .start()
     )
-    deadline = time.monotonic() + max_wait_s
     try:
-        while time.monotonic() < deadline and q.isActive:
+        while q.isActive:
             time.sleep(1.0)
             progress = q.lastProgress
             if not progress:
                 continue
-            # Only the session operator's state counts; the de-duplication
-            # state is kept until the record-time watermark passes.
+            # Only the session operator's state counts, not that of the de-duplication.
             ops = progress.get("stateOperators") or []
             still_open = sum(
                 op.get("numRowsTotal", 0) for op in ops if "InPandas" in str(op.get("operatorName", ""))
             )
-            started = read_table_or_none(spark, out) is not None
-            if started and still_open == 0 and progress.get("numInputRows", 0) == 0:
+            if still_open == 0 and progress.get("numInputRows", 0) == 0:
                 break
+        if q.exception():
+            raise q.exception()
     finally:
         q.stop()
     if read_table_or_none(spark, out) is None:

@@ -26,6 +26,7 @@ from tempora.operators.ingest import parse_events
 from tempora.operators.reports import result_payload
 from tempora.operators.windows import TOPIC_OF
 from tempora.sources.sinks import read_table_or_none
+from tempora.streaming.offsets import new_messages, remember_messages
 
 
 def _state_dir(checkpoint: str, shape: L.Shape, batch_id: int) -> str:
@@ -52,15 +53,16 @@ def process_batch(
     delay_ms: int = L.DEFAULT_DELAY_MS,
 ) -> None:
     """Fold one micro-batch of topic rows into the window jobs."""
-    parsed = parse_events(batch).dropDuplicates(["topic", "partition", "offset"])
-    parsed = parsed.persist()
+    parsed = parse_events(new_messages(spark, batch, batch_id, checkpoint)).persist()
     try:
         rejects = parsed.where(~F.col("accepted")).select("topic", "partition", "offset", "arrival", "raw")
         rejects.write.mode("overwrite").parquet(os.path.join(output, "quarantine", f"batch={batch_id}"))
         events = parsed.where(F.col("accepted")).select("topic", "partition", "offset", "id", "event_time", "value", "arrival")
+        progress = None
         for shape in shapes:
             prev_high, prev_open = _previous_state(spark, checkpoint, shape, batch_id)
-            progress = L.prepare(spark, events, prev_high, staged=False)
+            # All shapes have seen the same events, so they share one progress.
+            progress = progress or L.prepare(spark, events, prev_high, staged=False)
             step = L.job_step(spark, events, shape, prev_high, prev_open, delay_ms, progress=progress)
             out_rows = L.as_result_rows(step.emitted)
             payloads = out_rows.select(result_payload(out_rows).alias("value"))
@@ -68,10 +70,24 @@ def process_batch(
             base = _state_dir(checkpoint, shape, batch_id)
             step.open.write.mode("overwrite").parquet(os.path.join(base, "open"))
             step.high.write.mode("overwrite").parquet(os.path.join(base, "high"))
+        remember_messages(spark, batch, batch_id, checkpoint)
     finally:
         parsed.unpersist()
 
 
+def publish_closed_sessions(spark: SparkSession, output: str, checkpoint: str, last_batch: int, shape: L.Shape = L.SESSION_30S) -> None:
+    """Publish the sessions that had closed when the input ended for good.
+
+    While input continues, a closed session is held back until no event that
+    is still on time could join it. Call this once after the last batch.
+    """
+    high, still_open = _previous_state(spark, checkpoint, shape, last_batch + 1)
+    if high is None:
+        return
+    rows = L.as_result_rows(L.closed_at_end(still_open, shape, high))
+    rows.select(result_payload(rows).alias("value")).write.mode("overwrite").text(os.path.join(output, TOPIC_OF[shape.window_type], "batch=end"))
+
+
 def start_window_jobs(
     spark: SparkSession,
     topic_stream: DataFrame,
@@ -84,6 +100,8 @@ def start_window_jobs(
 
     ``trigger`` defaults to a 10-second processing-time trigger (the
     checkpoint interval); pass ``{"availableNow": True}`` to drain and stop.
+    To restart the jobs apart from each other, start one query per shape, each
+    with a checkpoint folder of its own.
     """
     trigger = trigger or {"processingTime": "10 seconds"}
     writer = (
@@ -94,11 +112,6 @@ def start_window_jobs(
     return writer.start()
 
 
-def read_outputs(spark: SparkSession, output: str, shape: L.Shape) -> DataFrame:
-    """The JSON results a job has published for one window type."""
-    return spark.read.text(os.path.join(output, TOPIC_OF[shape.window_type]))
-
-
 def watermarked_window_sums(
     events: DataFrame, shape: L.Shape, delay: str = "2 seconds", key: str = "id"
 ) -> DataFrame:

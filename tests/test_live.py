@@ -1,6 +1,10 @@
 """Live queries over the smallest message topic."""
 
+import pytest
+
 import bruteforce as B
+from helpers import at
+from tempora.sources.topics import TOPIC_SCHEMA
 from tempora.streaming import live
 
 
@@ -23,6 +27,22 @@ def test_live_arrival_counts_cover_every_message(spark, small, tmp_path):
 
 
 def test_idle_sessions_close_without_further_input(spark, small, tmp_path):
-    rows = live.idle_session_close(spark, small, checkpoint=str(tmp_path / "c"), timeout_ms=2000, max_wait_s=60).collect()
+    rows = live.idle_session_close(spark, small, checkpoint=str(tmp_path / "c"), timeout_ms=2000).collect()
     assert sum(r.events for r in rows) == _messages(small)
     assert all(r.closed_at is not None and r.first_arrival <= r.last_arrival for r in rows)
+
+
+@pytest.mark.parametrize("query", [live.micro_batch_running_count, live.live_arrival_counts])
+def test_partition_that_lands_hours_late_is_counted(spark, tmp_path, query):
+    """The topic is a folder; its second file brings an old partition and a copy, after a first run."""
+    topic, checkpoint = str(tmp_path / "message_topic.parquet"), str(tmp_path / "c")
+    rows = [("t", 0, i, at(36_000_000 + i), None, b"x") for i in range(6)]
+    late = [("t", 1, i, at(i), None, b"x") for i in range(6)] + rows[:2]
+    for some in (rows, late):
+        spark.createDataFrame(some, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+        found = query(spark, str(tmp_path), checkpoint=checkpoint).collect()
+    if query is live.micro_batch_running_count:
+        assert max(r["count"] for r in found) == 12
+    else:
+        latest = {r.window_start: r.events for r in sorted(found, key=lambda r: r.batch_id)}
+        assert sum(latest.values()) == 12

@@ -8,7 +8,7 @@ from tempora.operators import lateness as L
 from tempora.operators.ingest import accepted_events
 from tempora.plans.jobs import fanout
 from tempora.sources.topics import TOPIC_SCHEMA, read_topic_stream
-from tempora.streaming.window_jobs import start_window_jobs
+from tempora.streaming.window_jobs import publish_closed_sessions, start_window_jobs
 
 
 def _payload(key, t_ms, value):
@@ -27,19 +27,19 @@ def test_stream_in_three_batches_equals_batch(spark, tmp_path):
     rows.append(("events", 0, 1000, at(240 * 600), None, b"not json"))
     src = tmp_path / "topic"
     for n, lo in enumerate((0, 80, 160)):
-        part = [r for r in rows if lo <= r[2] < lo + 80] + ([rows[-1]] if n == 2 else [])
+        part = [r for r in rows if lo <= r[2] < lo + 80] + ([rows[-1], *rows[:20]] if n == 2 else [])
         spark.createDataFrame(part, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(str(src / f"batch{n}"))
     stream = read_topic_stream(spark, str(src / "*"), max_files_per_trigger=1)
     out, ckpt = tmp_path / "out", tmp_path / "ckpt"
     q = start_window_jobs(spark, stream, str(out), str(ckpt), trigger={"availableNow": True})
     q.awaitTermination()
+    publish_closed_sessions(spark, str(out), str(ckpt), q.lastProgress["batchId"])
     batch = fanout(spark, accepted_events(spark.createDataFrame(rows, TOPIC_SCHEMA)))
     expected = {}
     for r in batch.collect():
-        if r.window_type != "Session":
-            expected[(r.window_type, r.key, r.window_start)] = r.value
+        expected[(r.window_type, r.key, r.window_start)] = r.value
     got = {}
-    for name in ("tumbling_window_out", "sliding_window_out"):
+    for name in ("tumbling_window_out", "sliding_window_out", "session_window_out"):
         for line in spark.read.text(str(out / name)).collect():
             m = json.loads(line.value)
             start = m["windowStart"]
@@ -78,7 +78,8 @@ def test_running_count_stream_continues_across_batches_and_restart(spark, tmp_pa
     src = tmp_path / "topic"
 
     def land(n):
-        part = rows[n * 10:(n + 1) * 10]
+        # Every file also repeats the first messages of the topic.
+        part = rows[n * 10:(n + 1) * 10] + rows[:3]
         spark.createDataFrame(part, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(str(src / f"b{n}"))
 
     out, ckpt = tmp_path / "out", tmp_path / "ckpt"
