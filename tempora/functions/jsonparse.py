@@ -58,11 +58,6 @@ def single_object(wrapped: Column) -> Column:
     return F.when(F.size(wrapped) == 1, wrapped.getItem(0))
 
 
-def parse_object(text: Column, fields: Sequence[str]) -> Column:
-    """Parse text that must hold exactly one JSON object (see :func:`single_object`)."""
-    return single_object(parse_wrapped(text, fields))
-
-
 def top_level_keys(text: Column) -> Column:
     """The object's top-level keys, repeats included (null if not an object)."""
     return F.json_object_keys(text)
@@ -88,10 +83,6 @@ def is_string(v: Column) -> Column:
     return json_type(v) == F.lit("STRING")
 
 
-def is_json_null(v: Column) -> Column:
-    return v.isNotNull() & F.is_variant_null(v)
-
-
 def is_number(v: Column) -> Column:
     t = json_type(v)
     return t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | (t == F.lit("DOUBLE")) | (t == F.lit("FLOAT"))
@@ -101,10 +92,6 @@ def is_integer(v: Column) -> Column:
     return json_type(v).isin(*INTEGER_TYPES)
 
 
-def is_boolean(v: Column) -> Column:
-    return json_type(v) == F.lit("BOOLEAN")
-
-
 def is_container(v: Column) -> Column:
     t = json_type(v)
     return t.startswith("OBJECT") | t.startswith("ARRAY")
@@ -120,13 +107,26 @@ def as_text(v: Column) -> Column:
     return F.variant_get(v, "$", "string")
 
 
+def _nested_pattern(depth: int = 12) -> str:
+    """Pattern of a JSON object or array that nests at most ``depth`` levels deep."""
+    pattern = ""
+    for _ in range(depth):
+        inner = f"|{pattern}" if pattern else ""
+        pattern = r'[\[{](?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+"' + inner + r")*+[\]}]"
+    return "(?s)" + pattern
+
+
 def raw_number_text(text: Column, field: str) -> Column:
     """The JSON text of the last number given for ``field`` in an object's text.
 
     Variants normalise decimals (0.0 reads back as 0), so a non-integer
-    number's own spelling is taken from the payload. The greedy prefix picks
-    the last occurrence, matching the last-wins rule for repeated fields.
+    number's own spelling is taken from the payload. Nested objects and arrays
+    are taken out first, since they may hold a field of the same name. The
+    greedy prefix picks the last occurrence, matching the last-wins rule for
+    repeated fields.
     """
+    inside = F.regexp_extract(text, r"(?s)^\s*\{(.*)\}\s*$", 1)
+    text = F.regexp_replace(inside, _nested_pattern(), "null")
     pattern = r'(?s).*"' + field + r'"\s*:\s*(-?\d[0-9.eE+-]*)'
     return F.regexp_extract(text, pattern, 1)
 
@@ -169,10 +169,3 @@ def zoned_text_millis(v: Column) -> Column:
     return F.when(ts.isNotNull(), F.unix_millis(ts))
 
 
-def number_or_decimal_text(v: Column) -> Column:
-    """A JSON number, or a string holding a decimal number, as double; else null."""
-    text = F.try_variant_get(v, "$", "string")
-    return (
-        F.when(is_number(v), F.try_variant_get(v, "$", "double"))
-        .when(is_string(v) & text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double"))
-    )

@@ -118,14 +118,15 @@ def accepted_events(df: DataFrame) -> DataFrame:
     """
     ev = parse_events(df).where(F.col("accepted"))
     ev = ev.select("topic", "partition", "offset", "id", "event_time", "value", "arrival")
-    return ev.dropDuplicates(["topic", "partition", "offset"])
+    # Copies are equal in every column; distinct() hashes them where dropDuplicates() would sort.
+    return ev.distinct()
 
 
 def rejected_events(df: DataFrame) -> DataFrame:
     """Messages the strict event schema rejects, with their raw text."""
     ev = parse_events(df).where(~F.col("accepted"))
     ev = ev.select("topic", "partition", "offset", "arrival", "raw")
-    return ev.dropDuplicates(["topic", "partition", "offset"])
+    return ev.distinct()
 
 
 def _lenient_text(v: Column, text: Column, field: str) -> Column:

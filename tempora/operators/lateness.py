@@ -24,9 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.operators import windows as W
-from tempora.operators.ordering import with_prior
+from tempora.operators.ordering import smallest_from, with_prior
 
 ARRIVAL_ORDER_TIES = ["partition", "offset"]
+# Window-sized buckets are summed up in parents of this many.
+BUCKET_LEVELS = (10_000,)
 
 
 @dataclass(frozen=True)
@@ -252,21 +254,17 @@ def close_times(ev: DataFrame, emitted: DataFrame, size_ms: int, delay_ms: int =
     progress is past the window. Event times are bucketed on the window
     grid shifted by the delay, so the threshold of window end ``k * size``
     is exactly the start of bucket ``k``; the first arrival in buckets
-    ``>= k`` is a suffix minimum over a bucket table whose size is bounded by
-    the time span divided by the window size.
+    ``>= k`` is a suffix minimum over the buckets that hold an event or a
+    threshold, however far apart they lie.
     """
     ev = with_event_millis(ev)
     order = F.struct("arrival", "partition", "offset")
     bucket = F.floor((F.col("t_ms") - delay_ms) / size_ms)
     per_bucket = ev.groupBy(bucket.alias("b")).agg(F.min(order).alias("first"))
     wins = emitted.withColumn("b", F.floor(F.col("we_ms") / size_ms))
-    # Buckets without events still need the first arrival of any later
-    # bucket, so the suffix runs over the dense bucket range.
-    lo_hi = per_bucket.agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
-    dense = lo_hi.select(F.explode(F.sequence("lo", "hi")).alias("b"))
-    filled = dense.join(per_bucket, "b", "left")
-    fill = Window.orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = filled.withColumn("first_from", F.min("first").over(fill)).select("b", "first_from")
+    # Thresholds without events of their own need the first arrival of any later bucket.
+    needed = wins.select("b").distinct().join(per_bucket, "b", "full").select("b", F.col("first").alias("m"))
+    filled = smallest_from(needed, "b", BUCKET_LEVELS).withColumnRenamed("from_here", "first_from")
     out = wins.join(filled, "b", "left")
     closed_at = F.col("first_from.arrival")
     return out.where(closed_at.isNotNull()).select(
@@ -293,23 +291,24 @@ def slowest_partition_windows(
 
     With ``X`` on the window grid shifted by the delay, "first arrival
     reaching X" is a suffix minimum per partition over event-time buckets;
-    the bucket table has (topic partitions) x (span / size) rows.
+    the bucket table has a row per topic partition and bucket that occurs.
     """
     ev = with_event_millis(ev)
     order = F.struct("arrival", "partition", "offset")
     bucket = F.floor((F.col("t_ms") - delay_ms) / size_ms)
     per_pb = ev.groupBy("partition", bucket.alias("b")).agg(F.min(order).alias("first"))
-    lo, hi = per_pb.agg(F.min("b")).scalar(), per_pb.agg(F.max("b")).scalar()
-    dense = partitions.select("partition").distinct().select("partition", F.explode(F.sequence(lo, hi)).alias("b"))
-    filled = dense.join(per_pb, ["partition", "b"], "left")
+    pairs = window_pairs(ev, Shape(TUMBLING_10S.window_type, size_ms=size_ms)).withColumn("b", F.floor(F.col("we_ms") / size_ms))
+    needed = pairs.select("b").union(per_pb.select("b")).distinct()
+    all_parts = partitions.agg(F.collect_set("partition")).scalar()
+    every = needed.withColumn("_parts", all_parts).select("b", F.explode("_parts").alias("partition"))
+    filled = every.join(per_pb, ["partition", "b"], "left")
     suffix = Window.partitionBy("partition").orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = filled.withColumn("reach", F.min("first").over(suffix))
     n_parts = partitions.agg(F.count_distinct("partition")).scalar()
     reach_all = filled.groupBy("b").agg(
         F.max("reach").alias("reach_all"), F.count("reach").alias("_n")
     ).where(F.col("_n") == n_parts).select("b", "reach_all")
-    pairs = window_pairs(ev, Shape(TUMBLING_10S.window_type, size_ms=size_ms))
-    pairs = pairs.withColumn("b", F.floor(F.col("we_ms") / size_ms)).join(reach_all, "b", "left")
+    pairs = pairs.join(reach_all, "b", "left")
     late = F.col("reach_all").isNotNull() & (F.col("reach_all") < order)
     sums = pairs.where(~late).groupBy(F.col("id").alias("key"), "ws_ms", "we_ms", "b").agg(F.sum("value").alias("value"))
     emitted = sums.join(reach_all, "b").select("key", F.lit(W.TUMBLING).alias("window_type"), "ws_ms", "we_ms", "value")

@@ -33,12 +33,12 @@ _LEVELS = (1_000_000, 86_400)
 
 def _agg(kind: str, c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.max(col) if kind == "max" else F.sum(col)
+    return {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum}[kind](col)
 
 
 def _combine(kind: str, a: Column, b: Column) -> Column:
-    if kind == "max":
-        return F.greatest(a, b)
+    if kind in ("max", "min"):
+        return F.greatest(a, b) if kind == "max" else F.least(a, b)
     return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
 
 
@@ -58,6 +58,17 @@ def _prefix_table(t: DataFrame, key: str, kind: str, levels: Sequence[int]) -> D
     return joined.select(key, _combine(kind, F.col("_pb"), F.col("_wb")).alias("before"))
 
 
+def smallest_from(t: DataFrame, key: str, levels: Sequence[int]) -> DataFrame:
+    """For a table (key, m) with distinct whole-number keys: ``from_here``, the smallest m over keys >= key.
+
+    ``levels`` are bucket widths as in the module's hierarchy; nulls in m are
+    passed over.
+    """
+    turned = t.select((-F.col(key)).alias("_turned"), "m")
+    before = _prefix_table(turned, "_turned", "min", levels)
+    return turned.join(before, "_turned").select((-F.col("_turned")).alias(key), F.least("m", "before").alias("from_here"))
+
+
 def with_prior(
     df: DataFrame,
     order_ts: str,

@@ -10,28 +10,29 @@ from tempora.functions.text import human_utc, iso_compact_millis, iso_millis, tw
 RUNNING_METRIC = "TotalMessages"
 
 
+def _with_infinite_values(payload: Column) -> Column:
+    """Write infinite values as numbers, which JSON readers take as infinite again."""
+    for sign in ("", "-"):
+        payload = F.replace(payload, F.lit(f'"value":"{sign}Infinity"'), F.lit(f'"value":{sign}1e999'))
+    return payload
+
+
 def result_payload(df: DataFrame) -> Column:
     """A window result as its JSON message: key, value, windowStart, windowEnd, windowType."""
-    return F.to_json(
-        F.struct(
-            F.col("key").alias("key"),
-            F.col("value").alias("value"),
-            iso_millis(F.col("window_start")).alias("windowStart"),
-            iso_millis(F.col("window_end")).alias("windowEnd"),
-            F.col("window_type").alias("windowType"),
-        )
+    fields = F.struct(
+        F.col("key").alias("key"),
+        F.col("value").alias("value"),
+        iso_millis(F.col("window_start")).alias("windowStart"),
+        iso_millis(F.col("window_end")).alias("windowEnd"),
+        F.col("window_type").alias("windowType"),
     )
+    return _with_infinite_values(F.to_json(fields))
 
 
 def event_payload() -> Column:
     """An event as its JSON message: id, timestamp (RFC 3339, ms), value."""
-    return F.to_json(
-        F.struct(
-            F.col("id").alias("id"),
-            iso_millis(F.col("event_time")).alias("timestamp"),
-            F.col("value").alias("value"),
-        )
-    )
+    fields = F.struct(F.col("id").alias("id"), iso_millis(F.col("event_time")).alias("timestamp"), F.col("value").alias("value"))
+    return _with_infinite_values(F.to_json(fields))
 
 
 def metric_payload(count: Column, emitted_at: Column, metric: str = RUNNING_METRIC) -> Column:

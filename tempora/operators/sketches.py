@@ -7,6 +7,7 @@ the shuffle. Memory per group is fixed by the sketch size, not by the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,8 @@ from pyspark.sql import functions as F
 # Theta sketch size (log2 of nominal entries): exact below 16,384 distinct
 # values, about 0.8 % relative standard error above.
 THETA_LG_NOMINAL = 14
-# Frequent-items sketch: items tracked per sketch, and how many candidates
-# to return before the share threshold is applied.
-HEAVY_TRACKED = 16384
-HEAVY_CANDIDATES = 1000
+# Frequent-items sketch: items tracked for each item that can hold the share.
+HEAVY_TRACKED = 160
 # Quantile sketch accuracy: rank error at most n / accuracy, exact for small n.
 QUANTILE_ACCURACY = 10000
 
@@ -32,7 +31,8 @@ def approx_distinct_exact_small(df: DataFrame, ts: str, size_ms: int, col: str)
     w = F.window(ts, f"{size_ms} milliseconds")
     agg = df.groupBy(w.alias("_w")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.theta_sketch_agg(col, THETA_LG_NOMINAL).alias("_sk"),
+        # The sketch skips empty strings, so every value gets a leading character.
+        F.theta_sketch_agg(F.concat(F.lit("="), F.col(col)), THETA_LG_NOMINAL).alias("_sk"),
     )
     return agg.select(
         F.col("_w.start").alias("window_start"),
@@ -49,9 +49,11 @@ def heavy_hitters(df: DataFrame, col: str, share: float) -> DataFrame:
     ``share``). Candidates are cut at 95 % of the share so every item above
     the share is kept and none far below it.
     """
+    # At most this many items can hold 95 % of the share each.
+    possible = math.ceil(1 / (0.95 * share)) + 1
     summary = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(`{col}`, {HEAVY_CANDIDATES}, {HEAVY_TRACKED})").alias("top"),
+        F.expr(f"approx_top_k(`{col}`, {2 * possible}, {HEAVY_TRACKED * possible})").alias("top"),
     )
     items = summary.select("n", F.explode("top").alias("t")).select(
         "n", F.col("t.item").alias("key"), F.col("t.count").cast("double").alias("approx_events")

@@ -135,27 +135,19 @@ def local_sessions(
     ts: str,
     gap_ms: int,
     measures: Sequence[Measure],
-    chunk_ms: int = MINUTE_MS,
+    chunk_ms: int | None = None,
 ) -> DataFrame:
-    """First level: sessions of each key within one time chunk.
+    """First level: each key's events of one time chunk as one interval.
 
-    Returns ``keys..., start_ms, last_ms, measures...``; consecutive chunks
-    may still have to be merged by :func:`session_intervals`.
+    A chunk is never wider than the gap, so its events always share a session
+    and a plain aggregation combines them, before the shuffle and without a
+    sort. Returns ``keys..., start_ms, last_ms, measures...``; intervals of
+    neighbouring chunks may still have to be merged by
+    :func:`session_intervals`.
     """
     t = millis(ts)
-    base = df.select(*keys, t.alias("_t"), F.floor(t / chunk_ms).alias("_chunk"), *[m.column.alias(f"_in_{m.name}") for m in measures])
-    w = Window.partitionBy(*keys, "_chunk").orderBy("_t")
-    prev = F.lag("_t").over(w)
-    opens = F.when(prev.isNull() | (F.col("_t") - prev > gap_ms), 1).otherwise(0)
-    flagged = base.withColumn("_o", opens)
-    tagged = flagged.withColumn("_lsid", F.sum("_o").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    partials = []
-    for m in measures:
-        src = F.col(f"_in_{m.name}")
-        partials.append(Measure(m.name, src, m.kind).partial())
-    return tagged.groupBy(*keys, "_chunk", "_lsid").agg(
-        F.min("_t").alias("start_ms"), F.max("_t").alias("last_ms"), *partials
-    ).drop("_chunk", "_lsid")
+    chunk = F.floor(t / min(chunk_ms or gap_ms, gap_ms)).alias("_chunk")
+    return df.groupBy(*keys, chunk).agg(F.min(t).alias("start_ms"), F.max(t).alias("last_ms"), *[m.partial() for m in measures]).drop("_chunk")
 
 
 def session_sum(
@@ -164,7 +156,7 @@ def session_sum(
     ts: str,
     gap_ms: int,
     measures: Sequence[Measure] | None = None,
-    chunk_ms: int = MINUTE_MS,
+    chunk_ms: int | None = None,
 ) -> DataFrame:
     """Event-time sessions per key with an inactivity gap, in batch.
 

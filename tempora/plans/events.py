@@ -68,7 +68,7 @@ def daily_key_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def coarse_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, sessions that close after six hours without an event."""
-    return W.session_sum(_keyed(valid_events(spark, folder)), ["key"], "event_time", 6 * W.HOUR_MS, chunk_ms=W.HOUR_MS)
+    return W.session_sum(_keyed(valid_events(spark, folder)), ["key"], "event_time", 6 * W.HOUR_MS)
 
 
 def key_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +171,7 @@ def results_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def closed_windows(spark: SparkSession, folder: str, delay_ms: int = DELAY_MS) -> DataFrame:
     """Tumbling sums of the windows the watermark has closed by the end of the table."""
-    ev = stage(spark, valid_events(spark, folder), "events")
+    ev = valid_events(spark, folder)
     high = ev.agg(F.max("event_time")).scalar()
     sums = W.window_sum(_keyed(ev), ["key"], "event_time", TUMBLE_MS)
     return sums.where(F.col("window_end") + F.expr(f"INTERVAL {delay_ms} MILLISECONDS") <= high)
@@ -233,11 +233,6 @@ def all_topic_end_offsets(spark: SparkSession, folder: str, names: tuple[str, ..
     return out
 
 
-def parse_event_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Every event-topic row with its strict reading (accepted flag and fields)."""
-    return parse_events(topic(spark, folder, EVENT_TOPIC))
-
-
 def topic_end_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """End offsets of the event, input and result topics, per partition."""
     return all_topic_end_offsets(spark, folder, (EVENT_TOPIC, "message_topic", "result_topic"))

@@ -94,7 +94,7 @@ def resumed_fanout(
     first = events.where(F.col("arrival") < cut)
     rest = events.where(F.col("arrival") >= cut)
     outputs = []
-    first_progress = L.prepare(spark, first)
+    first_progress, second_progress = L.prepare(spark, first), None
     for shape in shapes:
         base = f"{checkpoint}/{shape.window_type.lower()}"
         step1 = L.job_step(spark, first, shape, progress=first_progress)
@@ -103,8 +103,9 @@ def resumed_fanout(
         step1.high.write.mode("overwrite").parquet(f"{base}/state/high")
         # Restart: only the checkpoint folder carries information forward.
         prev_open = spark.read.parquet(f"{base}/state/open")
-        prev_high = spark.read.parquet(f"{base}/state/high")
-        step2 = L.job_step(spark, rest, shape, prev_high=prev_high, prev_open=prev_open)
+        if second_progress is None:
+            second_progress = L.prepare(spark, rest, spark.read.parquet(f"{base}/state/high"))
+        step2 = L.job_step(spark, rest, shape, prev_open=prev_open, progress=second_progress)
         emitted2 = L.final_results(step2, shape)
         emitted2.write.mode("overwrite").parquet(f"{base}/emitted-2")
         done = spark.read.parquet(f"{base}/emitted-1").unionByName(spark.read.parquet(f"{base}/emitted-2"))
@@ -230,20 +231,12 @@ def partition_progress_skew(spark: SparkSession, folder: str) -> DataFrame:
     """
     ev = L.with_event_millis(valid_events(spark, folder))
     per = ev.groupBy(F.date_trunc("minute", "arrival").alias("minute"), "partition").agg(F.max("t_ms").alias("_m"))
-    # One row per (partition, arrival minute): bounded by partitions x minutes spanned.
-    upto = Window.partitionBy("partition").orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per = per.withColumn("_p", F.max("_m").over(upto))
-    minutes = per.select("minute").distinct()
-    parts = per.select("partition", F.col("minute").alias("_first"))
-    parts = parts.groupBy("partition").agg(F.min("_first").alias("_first"))
-    # Carry each partition's progress forward into minutes where it had no
-    # arrivals: each partition's minutes from its first arrival on.
-    last = per.agg(F.max("minute")).scalar()
-    grid = parts.select("partition", F.explode(F.sequence("_first", last, F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
-    grid = grid.join(minutes, "minute", "left_semi")
-    filled = grid.join(per.select("minute", "partition", "_p"), ["minute", "partition"], "left")
+    # Carry each partition's progress forward into the minutes in which only others had arrivals.
+    parts = per.agg(F.collect_set("partition")).scalar()
+    grid = per.select("minute").distinct().withColumn("_parts", parts).select("minute", F.explode("_parts").alias("partition"))
+    filled = grid.join(per.withColumnRenamed("_m", "_p"), ["minute", "partition"], "left")
     carry = Window.partitionBy("partition").orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = filled.withColumn("_p", F.max("_p").over(carry))
+    filled = filled.withColumn("_p", F.max("_p").over(carry)).where("_p is not null")
     return filled.groupBy("minute").agg(
         F.count(F.lit(1)).alias("partitions"),
         F.timestamp_millis(F.max("_p")).alias("fastest"),

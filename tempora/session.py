@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,6 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    master = spark.conf.get("spark.master", "local")
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"Set spark.checkpoint.dir to a folder that all machines of {master} share.")
     local = tempfile.mkdtemp(prefix="tempora-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     return local

@@ -12,17 +12,6 @@ from tempora.session import scratch_path
 from tempora.sources.topics import TOPIC_SCHEMA
 
 
-def as_topic_rows(df: DataFrame, topic_col: str, key_col: str | None, payload_col: str) -> DataFrame:
-    """Shape messages as topic rows (partition and offset are assigned on write)."""
-    key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
-    return df.select(
-        F.col(topic_col).alias("topic"),
-        key.alias("key"),
-        F.col(payload_col).cast("binary").alias("value"),
-        F.current_timestamp().alias("timestamp"),
-    )
-
-
 def write_topic_folder(df: DataFrame, path: str, partitions: int) -> None:
     """Append messages to a topic-shaped parquet folder.
 
@@ -93,6 +82,12 @@ def merge_window_range(spark: SparkSession, rows: DataFrame, table: str, start:
         kept = current.where(touched & ~in_range)
         merged = kept.unionByName(merged.select(*kept.columns))
     staged = stage(spark, merged, "backfill")
+    if current is not None:
+        # Dynamic overwrite leaves a partition alone that gets no rows; write those empty.
+        old, new = (df.where(touched).select(*RESULT_PARTITIONS).distinct() for df in (current, staged))
+        for r in old.join(new, RESULT_PARTITIONS, "left_anti").collect():
+            empty = staged.drop(*RESULT_PARTITIONS).limit(0)
+            empty.write.mode("overwrite").parquet(f"{table}/window_type={r.window_type}/day={r.day}")
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -37,22 +37,14 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed topic folder or file with the declared topic schema.
 
-    Parsing payloads is CPU-bound. A landing of many files yields one scan
-    task per file split and needs nothing more; a landing that is a single
-    unsplittable file would parse on one core, so such a scan is spread over
-    the session's cores with a round-robin exchange.
+    Parsing payloads is CPU-bound, and a landing that is one unsplittable file
+    parses on one core. ``spark.tempora.scanTasks`` spreads the rows over that
+    many tasks; it is off unless set, since a landing of many files needs no
+    such exchange.
     """
     df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context (Spark Connect):
-        # keep the scan as it is.
-        return df
-    if splits < cores:
-        df = df.repartition(cores)
-    return df
+    tasks = spark.conf.get("spark.tempora.scanTasks", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
