@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.operators import windows as W
-from tempora.operators.ingest import rejected_events, parse_events
+from tempora.operators.ingest import rejected_events
 from tempora.operators.sketches import approx_distinct_exact_small, heavy_hitters, window_quantiles
 from tempora.plans.tables import EVENT_TOPIC, topic, valid_events
-from tempora.sources.sinks import stage
+from tempora.sources.sinks import stage, written
 from tempora.session import scratch_path
 from tempora.sources.topics import captured_start_offsets, distinct_messages, end_offsets, from_start_offsets
 
@@ -38,10 +38,10 @@ def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
     return ev.select("partition", "offset", "id", "event_time", "value", "arrival")
 
 
-def event_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages the strict event schema rejects, with their raw text."""
+def event_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Messages the strict event schema rejects, with their raw text, written to the quarantine."""
     rej = rejected_events(topic(spark, folder, EVENT_TOPIC))
-    return rej.select("partition", "offset", "arrival", "raw")
+    return written(spark, rej.select("partition", "offset", "arrival", "raw"), output, "event-rejects")
 
 
 # -- windows --------------------------------------------------------------
@@ -179,9 +179,9 @@ def closed_windows(spark: SparkSession, folder: str, delay_ms: int = DELAY_MS) -
 
 # -- topic level ----------------------------------------------------------
 
-def distinct_event_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The event topic with landing copies removed, all six columns kept."""
-    return distinct_messages(topic(spark, folder, EVENT_TOPIC))
+def distinct_event_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The event topic with landing copies removed, all six columns kept, written as a new table."""
+    return written(spark, distinct_messages(topic(spark, folder, EVENT_TOPIC)), output, "distinct-messages")
 
 
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:

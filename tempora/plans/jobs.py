@@ -3,9 +3,8 @@
 A window job reads the event topic in arrival order, drops (event, window)
 pairs whose window had closed before the event arrived, and emits each
 window once the event-time progress passes its end plus a 2-second delay.
-These functions compute exactly what such a job has emitted after reading
-the whole topic, in batch; :mod:`tempora.streaming.window_jobs` runs the
-same step per micro-batch on a live topic.
+The job queries run :mod:`tempora.streaming.window_jobs` over the landed topic
+to its end; :func:`fanout` computes the same results in batch.
 """
 
 from __future__ import annotations
@@ -15,29 +14,48 @@ from pyspark.sql import functions as F
 
 from tempora.operators import lateness as L
 from tempora.operators import windows as W
-from tempora.plans.tables import valid_events
-from tempora.session import scratch_path
+from tempora.plans.tables import EVENT_TOPIC, table_path, valid_events
+from tempora.session import ensure_utc, scratch_path
+from tempora.sources.sinks import merge_window_range
+from tempora.sources.topics import read_topic_stream
+from tempora.streaming.window_jobs import publish_closed_sessions, published_results, start_window_jobs
 
 RESULT_COLUMNS = ["topic", "key", "window_start", "window_end", "value", "window_type"]
 
 
-def _job(spark: SparkSession, folder: str, shape: L.Shape) -> DataFrame:
-    return L.window_job(spark, valid_events(spark, folder), shape)
+def _streamed(spark: SparkSession, folder: str, shapes: tuple[L.Shape, ...], output: str | None) -> DataFrame:
+    """Run window jobs over the landed topic as a stream, to its end, and read their results back.
+
+    ``output`` gets the JSON results by topic, the quarantined messages and
+    the jobs' checkpoint. All files landed so far form one micro-batch, since
+    files need not lie in arrival order; a later call with the same folder
+    continues with the files that are new.
+    """
+    ensure_utc(spark)
+    output = output or scratch_path(spark, "window-jobs")
+    # Written as a pattern, the path may be a folder of files or one file.
+    stream = read_topic_stream(spark, f"{table_path(folder, EVENT_TOPIC)[:-1]}[t]")
+    query = start_window_jobs(spark, stream, f"{output}/results", f"{output}/checkpoint", shapes, trigger={"availableNow": True})
+    query.awaitTermination()
+    for shape in shapes:
+        if shape.is_session:
+            publish_closed_sessions(spark, f"{output}/results", f"{output}/checkpoint", shape)
+    return W.label_topic(published_results(spark, f"{output}/results", shapes)).select(*RESULT_COLUMNS)
 
 
-def tumbling_window_job(spark: SparkSession, folder: str) -> DataFrame:
+def tumbling_window_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Closed 10-second tumbling sums per key, late pairs dropped."""
-    return _job(spark, folder, L.TUMBLING_10S).select("key", "window_start", "window_end", "value", "window_type")
+    return _streamed(spark, folder, (L.TUMBLING_10S,), output).drop("topic")
 
 
-def sliding_window_job(spark: SparkSession, folder: str) -> DataFrame:
+def sliding_window_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Closed 10-second sliding sums (every 5 seconds) per key, late pairs dropped."""
-    return _job(spark, folder, L.SLIDING_10S_5S).select("key", "window_start", "window_end", "value", "window_type")
+    return _streamed(spark, folder, (L.SLIDING_10S_5S,), output).drop("topic")
 
 
-def session_window_job(spark: SparkSession, folder: str) -> DataFrame:
+def session_window_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Closed 30-second-gap sessions per key, late events dropped."""
-    return _job(spark, folder, L.SESSION_30S).select("key", "window_start", "window_end", "value", "window_type")
+    return _streamed(spark, folder, (L.SESSION_30S,), output).drop("topic")
 
 
 def fanout(spark: SparkSession, events: DataFrame, shapes=L.DEFAULT_SHAPES) -> DataFrame:
@@ -54,9 +72,9 @@ def fanout(spark: SparkSession, events: DataFrame, shapes=L.DEFAULT_SHAPES) -> D
     return W.label_topic(out).select(*RESULT_COLUMNS)
 
 
-def window_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """Tumbling, sliding and session job results from one read of the event topic."""
-    return fanout(spark, valid_events(spark, folder))
+def window_fanout(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Tumbling, sliding and session job results from one stream of the event topic."""
+    return _streamed(spark, folder, L.DEFAULT_SHAPES, output)
 
 
 def backfill_window_results(
@@ -64,11 +82,13 @@ def backfill_window_results(
     folder: str,
     start: str = "2024-03-04T06:00:00Z",
     end: str = "2024-03-04T18:00:00Z",
+    table: str | None = None,
 ) -> DataFrame:
-    """Job results whose window starts in [start, end), recomputed from all history."""
-    rows = window_fanout(spark, folder)
+    """Recompute the results whose window starts in [start, end) from all history and merge them into a table."""
+    table = table or scratch_path(spark, "window-results")
+    merge_window_range(spark, fanout(spark, valid_events(spark, folder)), table, start, end)
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    return rows.where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
+    return spark.read.parquet(table).select(*RESULT_COLUMNS).where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
 
 
 def resumed_fanout(

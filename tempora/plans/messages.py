@@ -14,6 +14,7 @@ from tempora.operators import windows as W
 from tempora.operators.ingest import parse_actions
 from tempora.operators.ordering import with_position
 from tempora.plans.tables import MESSAGE_TOPIC, topic
+from tempora.sources.sinks import written
 from tempora.session import scratch_path
 from tempora.sources.topics import distinct_messages, topic_text
 
@@ -74,10 +75,11 @@ def running_count(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("partition", "offset", F.lit(R.RUNNING_METRIC).alias("metric"), "count")
 
 
-def export_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Running counts as JSON metrics, stamped with the message's record time."""
+def export_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Running counts as JSON metrics, stamped with the message's record time and written as messages."""
     ranked = with_position(_arrivals(spark, folder), "arrival", ["partition", "offset"], "count")
-    return ranked.select("partition", "offset", "count", R.metric_payload(F.col("count"), F.col("arrival")).alias("payload"))
+    messages = ranked.select("partition", "offset", "count", R.metric_payload(F.col("count"), F.col("arrival")).alias("payload"))
+    return written(spark, messages, output, "export-metrics", line="payload")
 
 
 def running_count_job(spark: SparkSession, folder: str, clock=None) -> DataFrame:
@@ -134,11 +136,11 @@ def processing_time_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     return tumble.unionByName(slide).unionByName(sess)
 
 
-def count_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All count lines the jobs print, with their kind."""
+def count_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """All count lines the jobs print, with their kind, written as text."""
     windows = processing_time_windows_job(spark, folder).select(F.col("window_type").alias("kind"), "line")
     running = running_count(spark, folder).select(F.lit("Running").alias("kind"), R.running_line(F.col("count")).alias("line"))
-    return windows.unionByName(running)
+    return written(spark, windows.unionByName(running), output, "count-report", line="line", by="kind")
 
 
 # Reference SQL (DuckDB dialect) over the landed tables, used by the tests.

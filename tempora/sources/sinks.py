@@ -44,6 +44,23 @@ def write_json_outputs(df: DataFrame, path: str, by: str, payload: str) -> None:
     df.select(by, F.col(payload).alias("value")).write.mode("overwrite").partitionBy(by).text(path)
 
 
+def written(spark: SparkSession, rows: DataFrame, output: str | None, name: str, line: str | None = None, by: str | None = None) -> DataFrame:
+    """Write a query's rows to its output folder and return them as written.
+
+    ``rows/`` holds them as a table. With ``line``, that column is also
+    written as text to ``messages/``, in one folder per value of ``by`` if
+    given. Without ``output`` the folder lies under the checkpoint folder.
+    """
+    output = output or scratch_path(spark, name)
+    rows.write.mode("overwrite").parquet(f"{output}/rows")
+    done = spark.read.parquet(f"{output}/rows")
+    if line and by:
+        write_json_outputs(done, f"{output}/messages", by, line)
+    elif line:
+        write_text(done, f"{output}/messages", line)
+    return done
+
+
 def write_text(df: DataFrame, path: str, line: str) -> None:
     """Write one line per row to a text output folder."""
     df.select(F.col(line).alias("value")).write.mode("overwrite").text(path)

@@ -42,8 +42,11 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     many tasks; it is off unless set, since a landing of many files needs no
     such exchange.
     """
-    df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
-    tasks = spark.conf.get("spark.tempora.scanTasks", None)
+    return _spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    tasks = df.sparkSession.conf.get("spark.tempora.scanTasks", None)
     return df.repartition(int(tasks)) if tasks else df
 
 
@@ -52,7 +55,7 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return _spread(reader.load(path))
 
 
 def kafka_options(bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest") -> dict[str, str]:

@@ -32,8 +32,12 @@ def _ranges_before(spark: SparkSession, checkpoint: str, batch_id: int) -> DataF
 
 
 def new_messages(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
-    """The batch's messages that no earlier batch has processed, each once."""
-    messages = batch.dropDuplicates(MESSAGE_ID)
+    """The batch's rows whose message no earlier batch has processed, each once.
+
+    Copies of a message must be equal in all columns of ``batch``, which holds
+    the message id. Parse or narrow the rows first: they are shuffled here.
+    """
+    messages = batch.distinct()
     done = _ranges_before(spark, checkpoint, batch_id)
     if done is None:
         return messages
@@ -42,7 +46,7 @@ def new_messages(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoin
 
 
 def remember_messages(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoint: str) -> None:
-    """Add the batch's offsets to the processed ranges; repeating a batch changes nothing."""
+    """Add the processed messages' offsets to the ranges; repeating a batch changes nothing."""
     part = F.floor(F.col("offset") / PART_OFFSETS)
     number = F.row_number().over(Window.partitionBy(*PARTITION, part).orderBy("offset"))
     offsets = batch.select(*MESSAGE_ID).distinct().withColumn("_run", F.col("offset") - number)

@@ -53,16 +53,17 @@ def process_batch(
     delay_ms: int = L.DEFAULT_DELAY_MS,
 ) -> None:
     """Fold one micro-batch of topic rows into the window jobs."""
-    parsed = parse_events(new_messages(spark, batch, batch_id, checkpoint)).persist()
+    parsed, progress = new_messages(spark, parse_events(batch), batch_id, checkpoint).persist(), None
     try:
         rejects = parsed.where(~F.col("accepted")).select("topic", "partition", "offset", "arrival", "raw")
         rejects.write.mode("overwrite").parquet(os.path.join(output, "quarantine", f"batch={batch_id}"))
         events = parsed.where(F.col("accepted")).select("topic", "partition", "offset", "id", "event_time", "value", "arrival")
-        progress = None
         for shape in shapes:
             prev_high, prev_open = _previous_state(spark, checkpoint, shape, batch_id)
             # All shapes have seen the same events, so they share one progress.
-            progress = progress or L.prepare(spark, events, prev_high, staged=False)
+            if progress is None:
+                progress = L.prepare(spark, events, prev_high, staged=False)
+                progress.events = progress.events.persist()
             step = L.job_step(spark, events, shape, prev_high, prev_open, delay_ms, progress=progress)
             out_rows = L.as_result_rows(step.emitted)
             payloads = out_rows.select(result_payload(out_rows).alias("value"))
@@ -70,24 +71,39 @@ def process_batch(
             base = _state_dir(checkpoint, shape, batch_id)
             step.open.write.mode("overwrite").parquet(os.path.join(base, "open"))
             step.high.write.mode("overwrite").parquet(os.path.join(base, "high"))
-        remember_messages(spark, batch, batch_id, checkpoint)
+        remember_messages(spark, parsed, batch_id, checkpoint)
     finally:
+        if progress is not None:
+            progress.events.unpersist()
         parsed.unpersist()
 
 
-def publish_closed_sessions(spark: SparkSession, output: str, checkpoint: str, last_batch: int, shape: L.Shape = L.SESSION_30S) -> None:
+def publish_closed_sessions(spark: SparkSession, output: str, checkpoint: str, shape: L.Shape = L.SESSION_30S) -> None:
     """Publish the sessions that had closed when the input ended for good.
 
     While input continues, a closed session is held back until no event that
-    is still on time could join it. Call this once after the last batch.
+    is still on time could join it. Call this after the last batch; if input
+    goes on after all, the next call replaces what this one published.
     """
-    high, still_open = _previous_state(spark, checkpoint, shape, last_batch + 1)
-    if high is None:
+    states = read_table_or_none(spark, os.path.join(checkpoint, "state", shape.window_type.lower(), "*", "high"))
+    if states is None:
         return
+    batches = states.select(F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("int").alias("batch"))
+    last = batches.agg(F.max("batch")).first()[0]
+    high, still_open = _previous_state(spark, checkpoint, shape, last + 1)
     rows = L.as_result_rows(L.closed_at_end(still_open, shape, high))
     rows.select(result_payload(rows).alias("value")).write.mode("overwrite").text(os.path.join(output, TOPIC_OF[shape.window_type], "batch=end"))
 
 
+def published_results(spark: SparkSession, output: str, shapes=L.DEFAULT_SHAPES) -> DataFrame:
+    """The JSON results that the jobs have published, as typed result rows."""
+    lines = spark.read.text([os.path.join(output, TOPIC_OF[shape.window_type]) for shape in shapes], recursiveFileLookup=True)
+    fields = F.from_json("value", "key string, value double, windowStart timestamp, windowEnd timestamp, windowType string")
+    return lines.select(fields.alias("r")).select(
+        "r.key", F.col("r.windowStart").alias("window_start"), F.col("r.windowEnd").alias("window_end"), "r.value", F.col("r.windowType").alias("window_type")
+    )
+
+
 def start_window_jobs(
     spark: SparkSession,
     topic_stream: DataFrame,

@@ -33,7 +33,7 @@ def test_stream_in_three_batches_equals_batch(spark, tmp_path):
     out, ckpt = tmp_path / "out", tmp_path / "ckpt"
     q = start_window_jobs(spark, stream, str(out), str(ckpt), trigger={"availableNow": True})
     q.awaitTermination()
-    publish_closed_sessions(spark, str(out), str(ckpt), q.lastProgress["batchId"])
+    publish_closed_sessions(spark, str(out), str(ckpt))
     batch = fanout(spark, accepted_events(spark.createDataFrame(rows, TOPIC_SCHEMA)))
     expected = {}
     for r in batch.collect():
