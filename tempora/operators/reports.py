@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempora.functions.text import human_utc, iso_compact_millis, iso_millis, two_decimals
+from tempora.operators import windows as W
 
 RUNNING_METRIC = "TotalMessages"
 
@@ -86,3 +87,24 @@ def report_block(df: DataFrame) -> Column:
         F.concat(F.lit("  Value:   "), two_decimals(F.col("value"))),
         F.concat(F.lit("  Window:  "), human_utc(F.col("window_start")), F.lit(" -> "), human_utc(F.col("window_end"))),
     )
+
+
+def consumer_rows(parsed: DataFrame) -> DataFrame:
+    """What the results reader shows of parsed result messages: a report block, or the raw text of a rejected one."""
+    return parsed.select(
+        "topic", "partition", "offset", "accepted",
+        F.when(F.col("accepted"), report_block(parsed)).alias("report"),
+        F.when(~F.col("accepted"), F.col("raw")).alias("raw"),
+    )
+
+
+def count_lines(tumbling: DataFrame, sliding: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Processing-time counts with their text lines: all messages per window, and each user's sessions."""
+    events = F.col("events")
+    kinds = [
+        (tumbling, W.TUMBLING, F.lit("all"), tumbling_line(events)),
+        (sliding, W.SLIDING, F.lit("all"), sliding_line(events)),
+        (sessions, W.SESSION, F.col("user_id"), session_line(F.col("user_id"), events)),
+    ]
+    rows = [df.select(F.lit(kind).alias("window_type"), key.alias("key"), "window_start", "window_end", "events", line.alias("line")) for df, kind, key, line in kinds]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tempora.operators import lateness as L
 from tempora.operators import windows as W
-from tempora.plans.tables import EVENT_TOPIC, table_path, valid_events
-from tempora.session import ensure_utc, scratch_path
-from tempora.sources.sinks import merge_window_range
-from tempora.sources.topics import read_topic_stream
+from tempora.plans.tables import EVENT_TOPIC, topic, topic_stream, valid_events
+from tempora.session import scratch_path
+from tempora.sources.sinks import merge_window_range, stage
+from tempora.streaming.restart import run_with_restart
 from tempora.streaming.window_jobs import publish_closed_sessions, published_results, start_window_jobs
 
 RESULT_COLUMNS = ["topic", "key", "window_start", "window_end", "value", "window_type"]
@@ -31,12 +32,17 @@ def _streamed(spark: SparkSession, folder: str, shapes: tuple[L.Shape, ...], out
     files need not lie in arrival order; a later call with the same folder
     continues with the files that are new.
     """
-    ensure_utc(spark)
     output = output or scratch_path(spark, "window-jobs")
-    # Written as a pattern, the path may be a folder of files or one file.
-    stream = read_topic_stream(spark, f"{table_path(folder, EVENT_TOPIC)[:-1]}[t]")
-    query = start_window_jobs(spark, stream, f"{output}/results", f"{output}/checkpoint", shapes, trigger={"availableNow": True})
-    query.awaitTermination()
+    _start_jobs(spark, topic_stream(spark, folder, EVENT_TOPIC), shapes, output).awaitTermination()
+    return _job_results(spark, shapes, output)
+
+
+def _start_jobs(spark: SparkSession, stream: DataFrame, shapes: tuple[L.Shape, ...], output: str) -> StreamingQuery:
+    return start_window_jobs(spark, stream, f"{output}/results", f"{output}/checkpoint", shapes, trigger={"availableNow": True})
+
+
+def _job_results(spark: SparkSession, shapes: tuple[L.Shape, ...], output: str) -> DataFrame:
+    """All results of jobs whose input has ended, read back from what they published."""
     for shape in shapes:
         if shape.is_session:
             publish_closed_sessions(spark, f"{output}/results", f"{output}/checkpoint", shape)
@@ -91,54 +97,11 @@ def backfill_window_results(
     return spark.read.parquet(table).select(*RESULT_COLUMNS).where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
 
 
-def resumed_fanout(
-    spark: SparkSession,
-    events: DataFrame,
-    stop_at: str,
-    checkpoint: str | None = None,
-    shapes=L.DEFAULT_SHAPES,
-) -> DataFrame:
-    """Run each job over arrivals before ``stop_at``, stop, and resume from its checkpoint.
-
-    The first run writes what it emitted and its state (progress and open
-    windows) to the checkpoint folder; the second run reads only that state
-    and the remaining arrivals. The union of both runs' output equals one
-    uninterrupted run.
-    """
-    from tempora.sources.sinks import stage
-
-    checkpoint = checkpoint or scratch_path(spark, "resume-window-jobs")
-    cut = F.lit(stop_at).cast("timestamp")
-    # Read and validate the topic once; both runs take their arrivals from it.
-    events = stage(spark, events, "events")
-    first = events.where(F.col("arrival") < cut)
-    rest = events.where(F.col("arrival") >= cut)
-    outputs = []
-    first_progress, second_progress = L.prepare(spark, first), None
-    for shape in shapes:
-        base = f"{checkpoint}/{shape.window_type.lower()}"
-        step1 = L.job_step(spark, first, shape, progress=first_progress)
-        step1.emitted.write.mode("overwrite").parquet(f"{base}/emitted-1")
-        step1.open.write.mode("overwrite").parquet(f"{base}/state/open")
-        step1.high.write.mode("overwrite").parquet(f"{base}/state/high")
-        # Restart: only the checkpoint folder carries information forward.
-        prev_open = spark.read.parquet(f"{base}/state/open")
-        if second_progress is None:
-            second_progress = L.prepare(spark, rest, spark.read.parquet(f"{base}/state/high"))
-        step2 = L.job_step(spark, rest, shape, prev_open=prev_open, progress=second_progress)
-        emitted2 = L.final_results(step2, shape)
-        emitted2.write.mode("overwrite").parquet(f"{base}/emitted-2")
-        done = spark.read.parquet(f"{base}/emitted-1").unionByName(spark.read.parquet(f"{base}/emitted-2"))
-        outputs.append(L.as_result_rows(done))
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return W.label_topic(out).select(*RESULT_COLUMNS)
-
-
-def resume_window_jobs(spark: SparkSession, folder: str, stop_at: str = "2024-03-05T00:00:00Z") -> DataFrame:
-    """The three jobs stopped at ``stop_at`` and restarted from their checkpoints."""
-    return resumed_fanout(spark, valid_events(spark, folder), stop_at)
+def resume_window_jobs(spark: SparkSession, folder: str, stop_at: str = "2024-03-05T00:00:00Z", output: str | None = None) -> DataFrame:
+    """The three jobs stopped at ``stop_at`` and restarted on their checkpoint; the results equal one run's."""
+    output = output or scratch_path(spark, "resume-window-jobs")
+    run_with_restart(spark, topic(spark, folder, EVENT_TOPIC), stop_at, f"{output}/landing", lambda stream: _start_jobs(spark, stream, L.DEFAULT_SHAPES, output))
+    return _job_results(spark, L.DEFAULT_SHAPES, output)
 
 
 # -- lateness audits --------------------------------------------------------
@@ -217,10 +180,6 @@ def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 def slowest_partition_tumbling(spark: SparkSession, folder: str) -> DataFrame:
     """The tumbling job when progress follows the slowest topic partition."""
-    from tempora.plans.tables import EVENT_TOPIC, topic
-
-    from tempora.sources.sinks import stage
-
     parts = topic(spark, folder, EVENT_TOPIC).select("partition").distinct()
     events = stage(spark, valid_events(spark, folder), "events")
     out = L.slowest_partition_windows(events, parts, L.TUMBLING_10S.size_ms)

@@ -1,4 +1,4 @@
-"""Batch queries over the input topic: text scan, actions, processing-time counts.
+"""Queries and jobs over the input topic: text scan, actions, processing-time counts.
 
 Processing time is the record (arrival) timestamp, so results are
 repeatable; every message counts whatever its payload.
@@ -6,21 +6,27 @@ repeatable; every message counts whatever its payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tempora.operators import reports as R
 from tempora.operators import windows as W
 from tempora.operators.ingest import parse_actions
 from tempora.operators.ordering import with_position
-from tempora.plans.tables import MESSAGE_TOPIC, topic
-from tempora.sources.sinks import written
+from tempora.plans.tables import MESSAGE_TOPIC, topic, topic_stream
 from tempora.session import scratch_path
+from tempora.sources.sinks import written
 from tempora.sources.topics import distinct_messages, topic_text
+from tempora.streaming.consumers import start_running_count
+from tempora.streaming.count_windows import start_window_counts, window_count_lines
+from tempora.streaming.restart import run_with_restart
 
 TUMBLE_MS = 10 * W.SECOND_MS
 SLIDE_MS = 5 * W.SECOND_MS
 GAP_MS = 30 * W.SECOND_MS
+# Runs a live job over everything that has landed, then stops it.
+TO_THE_END = {"availableNow": True}
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,63 +88,41 @@ def export_metrics(spark: SparkSession, folder: str, output: str | None = None)
     return written(spark, messages, output, "export-metrics", line="payload")
 
 
-def running_count_job(spark: SparkSession, folder: str, clock=None) -> DataFrame:
-    """The running-count job's output: count, log line and metric JSON per message.
+def running_count_job(spark: SparkSession, folder: str, output: str | None = None, clock: Column | None = None) -> DataFrame:
+    """The running-count job, run over the landed topic to its end: count, log line and metric JSON per message.
 
-    ``clock`` gives the emission time column; by default the engine's
-    current time.
+    ``output`` gets the metrics, the log and the job's checkpoint; a later
+    call with the same folder continues with the messages that are new.
     """
-    ranked = with_position(_arrivals(spark, folder), "arrival", ["partition", "offset"], "count")
-    emitted_at = clock if clock is not None else F.current_timestamp()
-    return ranked.select(
-        "partition", "offset", "count",
-        R.running_line(F.col("count")).alias("line"),
-        R.metric_payload(F.col("count"), emitted_at).alias("payload"),
-    )
+    output = output or scratch_path(spark, "running-count")
+    stream = topic_stream(spark, folder, MESSAGE_TOPIC)
+    start_running_count(spark, stream, f"{output}/results", f"{output}/checkpoint", TO_THE_END, clock).awaitTermination()
+    return spark.read.parquet(f"{output}/results/counts").drop("batch")
 
 
-def resume_running_count(
-    spark: SparkSession, folder: str, stop_at: str = "2024-03-05T00:00:00Z", checkpoint: str | None = None
-) -> DataFrame:
-    """The running count stopped at ``stop_at`` and resumed from its checkpoint.
+def resume_running_count(spark: SparkSession, folder: str, stop_at: str = "2024-03-05T00:00:00Z", output: str | None = None) -> DataFrame:
+    """The running-count job stopped at ``stop_at`` and restarted on its checkpoint, where it goes on counting."""
+    output = output or scratch_path(spark, "resume-running-count")
 
-    The first run writes its counts and its final count to the checkpoint
-    folder; the second continues from that count over the rest.
-    """
-    checkpoint = checkpoint or scratch_path(spark, "resume-running-count")
-    msgs = _arrivals(spark, folder)
-    cut = F.lit(stop_at).cast("timestamp")
-    first = with_position(msgs.where(F.col("arrival") < cut), "arrival", ["partition", "offset"], "count")
-    first.select("partition", "offset", "count").write.mode("overwrite").parquet(f"{checkpoint}/out-1")
-    done = spark.read.parquet(f"{checkpoint}/out-1")
-    done.agg(F.coalesce(F.max("count"), F.lit(0)).alias("count")).write.mode("overwrite").parquet(f"{checkpoint}/state")
-    base = spark.read.parquet(f"{checkpoint}/state").agg(F.max("count")).scalar()
-    second = with_position(msgs.where(F.col("arrival") >= cut), "arrival", ["partition", "offset"], "count")
-    second = second.select("partition", "offset", (F.col("count") + base).alias("count"))
-    out = done.unionByName(second)
-    return out.select("partition", "offset", F.lit(R.RUNNING_METRIC).alias("metric"), "count")
-
-
-def processing_time_windows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Count lines of the processing-time job: global tumbling, global sliding, per-user sessions."""
-    tumble = tumbling_count(spark, folder).select(
-        F.lit(W.TUMBLING).alias("window_type"), F.lit("all").alias("key"), "window_start", "window_end", "events",
-        R.tumbling_line(F.col("events")).alias("line"),
-    )
-    slide = sliding_count(spark, folder).select(
-        F.lit(W.SLIDING).alias("window_type"), F.lit("all").alias("key"), "window_start", "window_end", "events",
-        R.sliding_line(F.col("events")).alias("line"),
-    )
-    sess = user_session_count(spark, folder).select(
-        F.lit(W.SESSION).alias("window_type"), F.col("user_id").alias("key"), "window_start", "window_end", "events",
-        R.session_line(F.col("user_id"), F.col("events")).alias("line"),
-    )
-    return tumble.unionByName(slide).unionByName(sess)
+    def start(stream: DataFrame) -> StreamingQuery:
+        return start_running_count(spark, stream, f"{output}/results", f"{output}/checkpoint", TO_THE_END)
+
+    run_with_restart(spark, topic(spark, folder, MESSAGE_TOPIC), stop_at, f"{output}/landing", start)
+    return spark.read.parquet(f"{output}/results/counts").select("partition", "offset", F.lit(R.RUNNING_METRIC).alias("metric"), "count")
+
+
+def processing_time_windows_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The processing-time job, run over the landed topic to its end, with its count lines written as text."""
+    output = output or scratch_path(spark, "count-windows")
+    stream = topic_stream(spark, folder, MESSAGE_TOPIC)
+    start_window_counts(stream, f"{output}/partial", f"{output}/checkpoint", TO_THE_END).awaitTermination()
+    return written(spark, window_count_lines(spark, f"{output}/partial"), output, "count-windows", line="line", by="window_type")
 
 
 def count_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """All count lines the jobs print, with their kind, written as text."""
-    windows = processing_time_windows_job(spark, folder).select(F.col("window_type").alias("kind"), "line")
+    counts = R.count_lines(tumbling_count(spark, folder), sliding_count(spark, folder), user_session_count(spark, folder))
+    windows = counts.select(F.col("window_type").alias("kind"), "line")
     running = running_count(spark, folder).select(F.lit("Running").alias("kind"), R.running_line(F.col("count")).alias("line"))
     return written(spark, windows.unionByName(running), output, "count-report", line="line", by="kind")
 

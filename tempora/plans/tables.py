@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempora.operators.ingest import accepted_events
 from tempora.session import ensure_utc
-from tempora.sources.topics import read_topic
+from tempora.sources.topics import read_topic, read_topic_stream
 
 EVENT_TOPIC = "event_topic"
 MESSAGE_TOPIC = "message_topic"
@@ -25,6 +25,13 @@ def topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_topic(spark, table_path(folder, name))
 
 
+def topic_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landed topic table of a folder, read as a stream with its declared schema."""
+    ensure_utc(spark)
+    # Written as a pattern, the path may be a folder of files or one file.
+    return read_topic_stream(spark, f"{table_path(folder, name)[:-1]}[t]")
+
+
 def valid_events(spark: SparkSession, folder: str) -> DataFrame:
     """The valid events of the event topic, one row per message."""
     return accepted_events(topic(spark, folder, EVENT_TOPIC))

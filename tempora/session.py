@@ -57,3 +57,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A unique path under the checkpoint root for a job's own output."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has written when the application ends."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)

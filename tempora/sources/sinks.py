@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.session import scratch_path
+from tempora.session import remove_at_exit, scratch_path
 from tempora.sources.topics import TOPIC_SCHEMA
 
 
@@ -120,8 +120,10 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     different columns, so Spark cannot share their exchanges and would
     re-scan and re-parse the source per branch. The staged parquet copy is
     read column-pruned by every branch, and it cuts the lineage, so a lost
-    executor costs a re-read instead of a recomputation from the topic.
+    executor costs a re-read instead of a recomputation from the topic. The
+    copy is removed when the application ends.
     """
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
+    remove_at_exit(spark, path)
     return spark.read.parquet(path)

@@ -26,17 +26,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tempora.operators.ingest import parse_actions
 from tempora.operators.reports import RUNNING_METRIC
-from tempora.plans.tables import MESSAGE_TOPIC, table_path
-from tempora.session import ensure_utc, scratch_path
+from tempora.plans.tables import MESSAGE_TOPIC, topic_stream
+from tempora.session import scratch_path
 from tempora.sources.sinks import read_table_or_none
-from tempora.sources.topics import MESSAGE_ID, read_topic_stream
+from tempora.sources.topics import MESSAGE_ID
 
 
-def topic_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed topic table of a folder, read as a stream with its declared schema."""
-    ensure_utc(spark)
-    # Written as a pattern, the path may be a folder of files or one file.
-    return read_topic_stream(spark, f"{table_path(folder, name)[:-1]}[t]").dropDuplicates(MESSAGE_ID)
+def new_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of the landed input topic as a stream, each once."""
+    return topic_stream(spark, folder, MESSAGE_TOPIC).dropDuplicates(MESSAGE_ID)
 
 
 def _collect_to(path: str):
@@ -49,7 +47,7 @@ def _collect_to(path: str):
 def micro_batch_running_count(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     """Running message count emitted once per micro-batch (update mode)."""
     checkpoint = checkpoint or scratch_path(spark, "micro-batch-running-count")
-    msgs = topic_stream(spark, folder, MESSAGE_TOPIC)
+    msgs = new_messages(spark, folder)
     counts = msgs.groupBy(F.lit(RUNNING_METRIC).alias("metric")).agg(F.count(F.lit(1)).alias("count"))
     out = os.path.join(checkpoint, "out")
     q = (
@@ -68,7 +66,7 @@ def live_arrival_counts(
 ) -> DataFrame:
     """Message counts per window of the engine's clock at read time, in update mode."""
     checkpoint = checkpoint or scratch_path(spark, "live-arrival-counts")
-    msgs = topic_stream(spark, folder, MESSAGE_TOPIC).withColumn("read_at", F.current_timestamp())
+    msgs = new_messages(spark, folder).withColumn("read_at", F.current_timestamp())
     counts = msgs.groupBy(F.window("read_at", window).alias("w")).agg(F.count(F.lit(1)).alias("events"))
     counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
     out = os.path.join(checkpoint, "out")
@@ -130,7 +128,7 @@ def idle_session_close(
     has been closed.
     """
     checkpoint = checkpoint or scratch_path(spark, "idle-session-close")
-    msgs = parse_actions(topic_stream(spark, folder, MESSAGE_TOPIC)).select("user_id", "arrival")
+    msgs = parse_actions(new_messages(spark, folder)).select("user_id", "arrival")
     sessions = msgs.groupBy("user_id").applyInPandasWithState(
         _close_idle(timeout_ms), SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )

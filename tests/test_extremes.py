@@ -69,7 +69,7 @@ def test_number_of_a_nested_field_is_not_taken(spark, payload, user):
 def test_resumed_reader_skips_nothing_when_record_times_are_unordered(spark, tmp_path):
     rows = [("t", 0, i, at(t), None, b"{}") for i, t in enumerate([0, 90_000, 1_000, 95_000])]
     spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{tmp_path}/result_topic.parquet")
-    found = results.resume_result_consumer(spark, str(tmp_path), stop_at="2024-01-01T00:01:00Z", checkpoint=f"{tmp_path}/c").collect()
+    found = results.resume_result_consumer(spark, str(tmp_path), stop_at="2024-01-01T00:01:00Z", output=f"{tmp_path}/c").collect()
     assert sorted(r.offset for r in found) == [0, 1, 2, 3]
 
 

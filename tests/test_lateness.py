@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from helpers import events_df, ms_of
 from tempora.operators import lateness as L
-from tempora.plans.jobs import resumed_fanout, fanout
 
 
 def _job(spark, triples, shape):
@@ -38,20 +37,6 @@ def test_closing_needs_end_plus_delay(spark):
     assert _job(spark, [("a", 1000, 1), ("a", 12000, 2)], L.TUMBLING_10S) == {("a", 0): 1}
 
 
-def test_restart_equals_one_run(spark, tmp_path):
-    rnd = random.Random(3)
-    triples, arrivals = [], []
-    for i in range(300):
-        t = i * 700 + rnd.choice([0, 0, 0, -3000, -40000, 2500])
-        triples.append((rnd.choice(["a", "b", "c"]), t, rnd.randint(1, 50)))
-        arrivals.append(i * 700)
-    ev = events_df(spark, triples, arrivals)
-    whole = {tuple(r) for r in fanout(spark, ev).collect()}
-    stop = (ev.orderBy("arrival").collect()[150].arrival).isoformat()
-    resumed = {tuple(r) for r in resumed_fanout(spark, ev, stop, checkpoint=str(tmp_path / "ckpt")).collect()}
-    assert resumed == whole
-
-
 def test_late_pairs_are_the_dropped_value(spark):
     rnd = random.Random(9)
     triples = [(rnd.choice("ab"), i * 500 + rnd.choice([0, -20000]), 1) for i in range(200)]

@@ -45,3 +45,31 @@ def test_backfill_and_upsert_keep_their_tables(spark, small, tmp_path):
         table = str(tmp_path / query.__name__)
         first = sorted(map(str, query(spark, small, table=table).collect()))
         assert first and first == sorted(map(str, query(spark, small, table=table).collect()))
+
+
+def test_live_jobs_and_their_restarts_equal_the_batch_form(spark, small):
+    from tempora.plans.tables import valid_events
+
+    def values(rows, columns):
+        return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows.select(*columns).collect())
+
+    counts = messages.running_count(spark, small)
+    for job in (messages.running_count_job, messages.resume_running_count):
+        assert values(job(spark, small), ["partition", "offset", "count"]) == values(counts, ["partition", "offset", "count"])
+
+    lines = messages.count_report(spark, small).where("kind <> 'Running'")
+    windows = messages.processing_time_windows_job(spark, small)
+    assert values(windows, ["window_type", "line"]) == values(lines, ["kind", "line"])
+    sessions = windows.where("window_type = 'Session'")
+    assert values(sessions, ["key", "window_start", "window_end", "events"]) == values(
+        messages.user_session_count(spark, small), ["user_id", "window_start", "window_end", "events"]
+    )
+
+    accepted = values(results.ingest_results(spark, small), ["topic", "partition", "offset"])
+    read = results.result_consumer(spark, small)
+    assert values(read.where("accepted and report is not null and raw is null"), ["topic", "partition", "offset"]) == accepted
+    assert read.exceptAll(results.resume_result_consumer(spark, small)).isEmpty()
+    assert read.where("not accepted").count() == results.result_rejects(spark, small).count()
+
+    columns = ["topic", "key", "window_start", "window_end", "value"]
+    assert values(jobs.resume_window_jobs(spark, small), columns) == values(jobs.fanout(spark, valid_events(spark, small)), columns)
