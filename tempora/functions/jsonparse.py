@@ -33,6 +33,8 @@ STRICT_JSON_OPTIONS = {
 
 # Date-time text with a zone: 2024-03-04T00:00:01.123456789Z or ...+02:00.
 ISO_ZONED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# The same without a zone, with T or a blank before the time.
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
 # A decimal number held in a JSON string, such as "42.17".
 DECIMAL_TEXT_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"

@@ -48,13 +48,14 @@ def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(packed)))
 
 
-def parse_events(df: DataFrame) -> DataFrame:
+def parse_events(df: DataFrame, forgiving: bool = False) -> DataFrame:
     """Add the strict event reading of each topic row.
 
     Output columns: the message id (topic, partition, offset), ``arrival``
     (record time), ``accepted``, ``id``, ``event_time`` (floored to the
     millisecond), ``value`` and ``raw`` (payload as UTF-8 with U+FFFD for bad
-    bytes; null for a null payload).
+    bytes; null for a null payload). A ``forgiving`` reading ignores extra
+    fields and takes a time without zone as UTC.
     """
     ids = ["topic", "partition", "offset", "arrival"]
     text = F.col("value").cast("string")
@@ -78,7 +79,8 @@ def parse_events(df: DataFrame) -> DataFrame:
     )
     tid, tts, tval = F.col("_tid"), F.col("_tts"), F.col("_tval")
     id_ok = (tid == "STRING") | tid.isin(*J.INTEGER_TYPES) | tid.startswith("DECIMAL") | tid.isin("DOUBLE", "FLOAT", "BOOLEAN")
-    zoned = F.when((tts == "STRING") & F.col("_tstext").rlike(J.ISO_ZONED_PATTERN), F.unix_millis(F.try_to_timestamp(F.col("_tstext"))))
+    time_pattern = f"{J.ISO_ZONED_PATTERN}|{J.ISO_LOCAL_PATTERN}" if forgiving else J.ISO_ZONED_PATTERN
+    zoned = F.when((tts == "STRING") & F.col("_tstext").rlike(time_pattern), F.unix_millis(F.try_to_timestamp(F.col("_tstext"))))
     scale = F.regexp_extract(tts, r"^DECIMAL\(\d+,(\d+)\)$", 1).try_cast("int")
     epoch_ok = tts.isin(*J.INTEGER_TYPES) | (tts.startswith("DECIMAL") & (scale <= 9))
     epoch = J.in_timestamp_range(
@@ -96,7 +98,7 @@ def parse_events(df: DataFrame) -> DataFrame:
         id=F.when(id_ok, J.scalar_text(F.col("_j.id"), F.col("raw"), "id")),
         event_time=F.timestamp_millis(F.coalesce(zoned, epoch)),
         value=value,
-        _shape_ok=F.col("_j").isNotNull() & J.only_keys(F.col("_keys"), EVENT_FIELDS),
+        _shape_ok=F.col("_j").isNotNull() & (F.lit(forgiving) | J.only_keys(F.col("_keys"), EVENT_FIELDS)),
     )
     accepted = (
         F.col("_shape_ok")
@@ -129,6 +131,14 @@ def rejected_events(df: DataFrame) -> DataFrame:
     return ev.distinct()
 
 
+def recovered_events(df: DataFrame) -> DataFrame:
+    """Events among the rejected messages whose only faults are extra fields or a time without zone."""
+    # Bytes that are not UTF-8 cannot be recovered; of all others, the raw text is the payload.
+    rejects = rejected_events(df.where(is_utf8(F.col("value"))))
+    again = rejects.select("topic", "partition", "offset", F.col("arrival").alias("timestamp"), F.col("raw").cast("binary").alias("value"))
+    return parse_events(again, forgiving=True).where("accepted").select("topic", "partition", "offset", "id", "event_time", "value")
+
+
 def _lenient_text(v: Column, text: Column, field: str) -> Column:
     """A field's text: strings as is, numbers/booleans as JSON text, null as 'null', containers ''."""
     return (

@@ -9,15 +9,18 @@ to its end; :func:`fanout` computes the same results in batch.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tempora.operators import lateness as L
 from tempora.operators import windows as W
+from tempora.operators.ingest import parse_results
 from tempora.plans.tables import EVENT_TOPIC, topic, topic_stream, valid_events
 from tempora.session import scratch_path
-from tempora.sources.sinks import merge_window_range, stage
+from tempora.sources.sinks import merge_window_range, stage, written
 from tempora.streaming.restart import run_with_restart
 from tempora.streaming.window_jobs import publish_closed_sessions, published_results, start_window_jobs
 
@@ -152,6 +155,74 @@ def stream_batch_diff(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_batch_diff_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed sliding windows and sessions whose streamed results lost late events.
+
+    A session without its late events may be shorter, split or gone, so all
+    streamed results inside a batch session are counted and summed.
+    """
+    events = valid_events(spark, folder)
+    progress = L.prepare(spark, events)
+    late, gap = L.is_late(L.DEFAULT_DELAY_MS), L.SESSION_30S.gap_ms
+    sliding = L.window_pairs(progress.events, L.SLIDING_10S_5S).groupBy(F.col("id").alias("key"), "ws_ms", "we_ms").agg(
+        F.sum("value").alias("batch_value"),
+        F.sum(F.when(~late, F.col("value"))).alias("stream_value"),
+        F.max(F.when(late, 0).otherwise(1)).cast("long").alias("stream_rows"),
+        F.count(F.when(late, 1)).alias("lost_events"),
+    )
+    measures = [
+        W.Measure("batch_value", F.col("value"), "sum"),
+        W.Measure("stream_value", F.lit(None).cast("double"), "sum"),
+        W.Measure("stream_rows", F.lit(None), "count"),
+        W.Measure("lost_events", F.when(late, 1), "count"),
+    ]
+    sent = L.window_pairs(progress.events, L.SESSION_30S).withColumnRenamed("id", "key")
+    emitted = L.final_results(L.job_step(spark, events, L.SESSION_30S, progress=progress), L.SESSION_30S)
+    # A streamed session lies inside one batch session, so merging intervals brings them together.
+    streamed = emitted.select(
+        "key", F.col("ws_ms").alias("start_ms"), (F.col("we_ms") - gap).alias("last_ms"), F.lit(None).cast("double").alias("batch_value"),
+        F.col("value").alias("stream_value"), F.lit(1).cast("long").alias("stream_rows"), F.lit(0).cast("long").alias("lost_events"),
+    )
+    intervals = W.local_sessions(sent, ["key"], "event_time", gap, measures).unionByName(streamed)
+    sessions = W.session_intervals(intervals, ["key"], "start_ms", "last_ms", gap, measures)
+    sessions = sessions.withColumnRenamed("start_ms", "ws_ms").withColumn("we_ms", F.col("last_ms") + gap).drop("last_ms")
+    both = sliding.withColumn("window_type", F.lit(W.SLIDING)).unionByName(sessions.withColumn("window_type", F.lit(W.SESSION)))
+    closed = F.col("we_ms") + L.DEFAULT_DELAY_MS <= progress.high.agg(F.max("high_ms")).scalar()
+    return both.where(closed & (F.col("lost_events") > 0)).select(
+        "window_type", "key", F.timestamp_millis("ws_ms").alias("window_start"), F.timestamp_millis("we_ms").alias("window_end"),
+        "batch_value", "stream_value", "stream_rows", "lost_events",
+    )
+
+
+def job_outputs_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The window jobs' results as a reader of their JSON outputs gets them, checked against the batch form.
+
+    Results that differ or exist on one side only go to ``differences`` in
+    ``output``, with a warning. JSON has no number for an infinite sum, so
+    such a result is no row here.
+    """
+    output = output or scratch_path(spark, "job-outputs")
+    window_fanout(spark, folder, output)
+    finite = F.abs("value") < float("inf")
+    lines = [
+        spark.read.text(f"{output}/results/{name}", recursiveFileLookup=True).select(F.lit(name).alias("topic"), F.col("value").cast("binary").alias("value"))
+        for name in W.TOPIC_OF.values()
+    ]
+    sent = lines[0].unionByName(lines[1]).unionByName(lines[2])
+    messages = sent.select("topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"), "value")
+    read = written(spark, parse_results(messages).where(F.col("accepted") & finite).select(*RESULT_COLUMNS), f"{output}/read", "job-outputs")
+
+    window = ["topic", "window_type", "key", "window_start", "window_end"]
+    sides = read.withColumn("side", F.lit("read")).unionByName(fanout(spark, valid_events(spark, folder)).where(finite).withColumn("side", F.lit("expected")))
+    value = lambda side: F.sum(F.when(F.col("side") == side, F.col("value"))).alias(side)
+    compared = sides.groupBy(*window).agg(value("read"), value("expected"), F.count("*").alias("results"))
+    equal = F.abs(F.col("read") - F.col("expected")) <= 1e-9 * F.greatest(F.abs("expected"), F.lit(1.0))
+    compared.where((F.col("results") != 2) | ~F.coalesce(equal, F.lit(False))).write.mode("overwrite").parquet(f"{output}/differences")
+    if differing := spark.read.parquet(f"{output}/differences").count():
+        warnings.warn(f"{differing} window results differ from the batch form; see {output}/differences")
+    return read
+
+
 def window_close_times(spark: SparkSession, folder: str) -> DataFrame:
     """For each emitted tumbling window: the arrival that closed it and the delay."""
     progress = L.prepare(spark, valid_events(spark, folder))
