@@ -17,9 +17,8 @@ from tempora.session import scratch_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told because they hold no letters."""
-    found = language.identify_languages(docs, language.learn_languages(docs))
-    rejected = found.where(F.col("lang_pred") == language.UNDETERMINED).select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    found = language.language_of(F.col("text"), language.learn_languages(docs))
+    return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -127,22 +128,26 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 1500, gra
     return build_filter(languages, np.concatenate([grams[c] for c in chosen]), np.repeat(np.arange(len(languages)), [len(c) for c in chosen]))
 
 
-def identify_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame:
-    """``doc_id, lang_pred, score`` of every whole text, from the text alone.
+def language_of(text: Column, model: LanguageFilter) -> Column:
+    """Language and score of a whole text, as a struct ``lang_pred, score``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text if the model knows no language. Ties go to the language with more
-    labelled texts; repeated rows stay; other columns are ignored.
+    labelled texts.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.judge(t) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
-
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), normalised(F.col("text")).alias("words"))
-    return rows.mapInArrow(judged, "doc_id long, lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double")
+    def judged(words: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.judge(w) for w in words], columns=["lang_pred", "score"])
+
+    return judged(normalised(text))
+
+
+def identify_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame:
+    """``doc_id, lang_pred, score`` of every document, from the text alone.
+
+    See :func:`language_of`; repeated rows stay and other columns are ignored.
+    """
+    found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), language_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")
