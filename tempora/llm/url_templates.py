@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempora.llm.lineage import cut
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WILDCARD = "*"
 # Deeper segments are one wildcard together.
 TREE_DEPTH = 12
-# A segment stays as it is if at least this share of the host's urls of that depth have it.
-FIXED_SHARE = 0.05
+# A segment stays as it is if at least so many urls have it at the same place.
 FIXED_URLS = 3
 # Labels that a parent's share counts for when a branch is judged.
 PRIOR_LABELS = 5.0
@@ -50,20 +51,24 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def with_templates(urls: DataFrame) -> DataFrame:
     """Add ``template``, the url's path with varying segments as wildcards.
 
-    ``urls`` has ``host`` and ``segments``. Each host keeps at most
-    1/FIXED_SHARE segments per depth, whatever its number of urls.
+    ``urls`` has ``host``, ``path`` and ``segments``. A segment stays as it is
+    if at least FIXED_URLS urls have it below the same template, however large
+    the host. Every pass settles at least one more depth; most hosts need two.
     """
-    seen = urls.select("host", F.posexplode("segments").alias("depth", "segment")).groupBy("host", "depth", "segment").count()
-    total = seen.groupBy("host", "depth").agg(F.sum("count").alias("total"))
-    often = seen.join(total, ["host", "depth"]).where((F.col("count") >= FIXED_URLS) & (F.col("count") >= FIXED_SHARE * F.col("total")))
-    fixed = often.groupBy("host").agg(F.collect_set(F.struct("depth", "segment")).alias("fixed"))
-    known = urls.join(fixed, "host", "left").withColumn("fixed", F.coalesce("fixed", F.array().cast(fixed.schema["fixed"].dataType)))
-
-    def general(segment: Column, depth: Column) -> Column:
-        kept = F.exists("fixed", lambda f: (f["depth"] == depth) & (f["segment"] == segment))
-        return F.when(kept, segment).otherwise(F.lit(WILDCARD))
-
-    return known.withColumn("template", F.transform("segments", general)).drop("fixed", "segments")
+    wild = F.transform("segments", lambda _: F.lit(WILDCARD)).alias("template")
+    paths = cut(urls.groupBy("host", "path", "segments").agg(F.count("*").alias("urls")).select("host", "path", "urls", "segments", wild))
+    moving = True
+    while moving:
+        branches = F.transform("segments", lambda s, n: F.struct(F.slice("template", F.lit(1), n).alias("above"), s.alias("segment")))
+        parts = paths.select("host", "path", "urls", "template", F.posexplode(branches).alias("depth", "branch"))
+        often = parts.groupBy("host", "branch").agg(F.sum("urls").alias("all")).where(F.col("all") >= FIXED_URLS).select("host", "branch", F.lit(True).alias("fixed"))
+        name = F.when(F.col("fixed"), F.col("branch.segment")).otherwise(F.lit(WILDCARD))
+        part = F.struct("depth", F.col("branch.segment").alias("segment"), name.alias("name"), (name != F.get("template", F.col("depth"))).alias("moved"))
+        again = parts.join(often, ["host", "branch"], "left").groupBy("host", "path", "urls").agg(F.array_sort(F.collect_list(part)).alias("parts"))
+        paths = cut(again.select("host", "path", "urls", F.col("parts.segment").alias("segments"), F.col("parts.name").alias("template"), F.exists("parts", lambda x: x["moved"]).alias("moved")))
+        moving = not paths.where("moved").isEmpty()
+    found = urls.join(paths.select("host", "path", "template"), ["host", "path"], "left")
+    return found.withColumn("template", F.coalesce("template", "segments")).drop("segments")
 
 
 def blocked_shares(urls: DataFrame) -> DataFrame:
@@ -109,8 +114,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(said)) for rule, said in rules.items()], F.lit(None).cast("string"))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    cut = F.when(F.size(segments) > TREE_DEPTH, F.concat(F.slice(segments, 1, TREE_DEPTH - 1), F.array(F.lit(WILDCARD)))).otherwise(segments)
-    templates = with_templates(urls.withColumn("said", verdict).withColumn("segments", cut))
+    shallow = F.when(F.size(segments) > TREE_DEPTH, F.concat(F.slice(segments, 1, TREE_DEPTH - 1), F.array(F.lit(WILDCARD)))).otherwise(segments)
+    templates = with_templates(urls.withColumn("said", verdict).withColumn("segments", shallow))
     shares = blocked_shares(templates.select("host", "template", (F.col("said") == "block").alias("blocked")))
     learned = F.when(F.col("blocked_share") >= REJECT_SHARE, "block").otherwise("allow")
     return templates.join(shares, ["host", "template"], "left").select(

@@ -134,6 +134,19 @@ def test_urls_by_rule_and_by_template(spark):
     assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_small_sections_of_a_large_host_are_judged_apart(spark):
+    """Each section has under a twentieth of the host's urls, but for one."""
+    rules = {"big.com/fr/": "allow", "big.com/ok/": "allow", "big.com/de/": "block", "big.com/ads/1": "block"}
+    paths = [f"{section}/{i}" for section, count in (("fr", 60), ("ok", 40), ("de", 40)) for i in range(count)]
+    paths += [f"ads/{i}" for i in range(170, 210)] + [f"section{i}/{j}" for i in range(90) for j in range(10)]
+    pages = spark.createDataFrame([(i, f"http://big.com/{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    found = url_templates.judge_urls(pages, rules).collect()
+    assert len(found) == len(paths)
+    assert {r.path.split("/")[1] for r in found if r.verdict == "block"} == {"de", "ads"}
+    assert {r.verdict for r in found if r.path.startswith("/ads/")} == {"block"}
+    assert {r.template for r in found if r.path.startswith("/section7/")} == {"/section7/*"}
+
+
 def test_template_rejects_unruled_urls_of_a_blocked_branch(spark):
     """Labels say that nearly all of a branch is blocked; its other urls follow, the clean branch doesn't."""
     rows = [("h", ["ads", "*"], True)] * 80 + [("h", ["ads", "*"], None)] + [("h", ["news", "*"], False)] * 80
