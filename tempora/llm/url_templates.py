@@ -3,7 +3,8 @@
 The paths of a host form a tree. Segments that vary become wildcards, sibling
 branches whose labelled urls look alike are merged, and a template is rejected
 if its labelled urls are blocked almost without exception. Small branches lean
-on their parents, so a few unlucky labels reject nothing.
+on their parents, so a few unlucky labels reject nothing, and a template with
+hardly any labels of its own is allowed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ PRIOR_LABELS = 5.0
 # Standard errors within which a branch looks like its parent.
 SIMILAR = 2.0
 REJECT_SHARE = 0.9
+# Labels that a template needs of its own to be rejected.
+REJECT_LABELS = 5
 # What is assumed of a host without labels, which is never enough to reject.
 UNKNOWN_SHARE = 0.5
 
@@ -72,11 +75,12 @@ def with_templates(urls: DataFrame) -> DataFrame:
 
 
 def blocked_shares(urls: DataFrame) -> DataFrame:
-    """``host, template, blocked_share``: the smoothed share of blocked labels of every template.
+    """``host, template, own_labels, blocked_share``: labels of every template and their smoothed share of blocked ones.
 
     ``urls`` has ``host``, ``template`` and ``blocked`` (null where unlabelled).
     Walking from the host down to the template, each branch that differs from
-    its parent counts for itself; those that don't are merged into one.
+    its parent counts for itself; those that don't are merged into one. A
+    branch without labels has its parent's share and 0 labels of its own.
     """
     leaves = urls.groupBy("host", "template").agg(F.count("blocked").alias("labels"), F.count_if("blocked").alias("bad"))
     prefixes = F.transform(F.sequence(F.lit(0), F.size("template")), lambda n: F.slice("template", F.lit(1), n))
@@ -87,7 +91,7 @@ def blocked_shares(urls: DataFrame) -> DataFrame:
     child = nodes.withColumn("parent", F.when(depth > 0, F.slice("node", F.lit(1), F.greatest(depth - 1, F.lit(0)))))
     error = F.sqrt(F.greatest(F.col("usual") * (1 - F.col("usual")), F.lit(1e-6)) * F.col("labels"))
     alike = F.coalesce(F.abs(F.col("bad") - F.col("usual") * F.col("labels")) <= SIMILAR * error, F.lit(True))
-    branches = child.join(parent, ["host", "parent"], "left").withColumn("merged", alike & (depth > 0))
+    branches = child.join(parent, ["host", "parent"], "left").withColumn("merged", alike & (depth > 0) & (F.col("labels") > 0))
     pooled = branches.where("merged").groupBy("host", "parent").agg(F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"))
     judged = branches.join(pooled, ["host", "parent"], "left").select(
         "host",
@@ -97,7 +101,8 @@ def blocked_shares(urls: DataFrame) -> DataFrame:
     )
     steps = F.array_sort(F.collect_list(F.struct(F.size("node").alias("depth"), "labels", "bad")))
     smoothed = F.aggregate(steps, F.lit(UNKNOWN_SHARE), lambda share, s: (s["bad"] + PRIOR_LABELS * share) / (s["labels"] + PRIOR_LABELS))
-    return chains.select("host", "template", "node").join(judged, ["host", "node"]).groupBy("host", "template").agg(smoothed.alias("blocked_share"))
+    own = chains.select("host", "template", "node", F.col("labels").alias("own_labels"))
+    return own.join(judged, ["host", "node"]).groupBy("host", "template", "own_labels").agg(smoothed.alias("blocked_share"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -117,7 +122,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     shallow = F.when(F.size(segments) > TREE_DEPTH, F.concat(F.slice(segments, 1, TREE_DEPTH - 1), F.array(F.lit(WILDCARD)))).otherwise(segments)
     templates = with_templates(urls.withColumn("said", verdict).withColumn("segments", shallow))
     shares = blocked_shares(templates.select("host", "template", (F.col("said") == "block").alias("blocked")))
-    learned = F.when(F.col("blocked_share") >= REJECT_SHARE, "block").otherwise("allow")
+    learned = F.when((F.col("own_labels") >= REJECT_LABELS) & (F.col("blocked_share") >= REJECT_SHARE), "block").otherwise("allow")
     return templates.join(shares, ["host", "template"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("said", learned).alias("verdict"), F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "blocked_share"
     )

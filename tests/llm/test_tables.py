@@ -131,6 +131,7 @@ def test_urls_by_rule_and_by_template(spark):
     ]
     assert found[10].template == "/ads/*" and found[10].blocked_share > 0.9
     assert found[70].template == "/news/*"
+    assert {found[i].verdict for i in range(6, 66)} == {"block"} and {found[i].verdict for i in range(66, 106)} == {"allow"}
     assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
 
 
