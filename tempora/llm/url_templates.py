@@ -16,8 +16,6 @@ from tempora.llm.lineage import cut
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WILDCARD = "*"
-# Deeper segments are one wildcard together.
-TREE_DEPTH = 12
 # A segment stays as it is if at least so many urls have it at the same place.
 FIXED_URLS = 3
 # Labels that a parent's share counts for when a branch is judged.
@@ -119,8 +117,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(said)) for rule, said in rules.items()], F.lit(None).cast("string"))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    shallow = F.when(F.size(segments) > TREE_DEPTH, F.concat(F.slice(segments, 1, TREE_DEPTH - 1), F.array(F.lit(WILDCARD)))).otherwise(segments)
-    templates = with_templates(urls.withColumn("said", verdict).withColumn("segments", shallow))
+    templates = with_templates(urls.withColumn("said", verdict).withColumn("segments", segments))
     shares = blocked_shares(templates.select("host", "template", (F.col("said") == "block").alias("blocked")))
     learned = F.when((F.col("own_labels") >= REJECT_LABELS) & (F.col("blocked_share") >= REJECT_SHARE), "block").otherwise("allow")
     return templates.join(shares, ["host", "template"], "left").select(

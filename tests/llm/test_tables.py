@@ -148,6 +148,15 @@ def test_small_sections_of_a_large_host_are_judged_apart(spark):
     assert {r.template for r in found if r.path.startswith("/section7/")} == {"/section7/*"}
 
 
+def test_branches_far_down_are_judged_apart(spark):
+    top = "deep.com/" + "/".join("abcdefghijklmn")
+    rules = {f"{top}/ads/1": "block", f"{top}/news/1": "allow"}
+    urls = [f"http://{top}/{section}/{i}" for section in ("ads", "news") for i in range(170, 210)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_templates.judge_urls(pages, rules).collect()
+    assert {(r.path.split("/")[-2], r.verdict) for r in found} == {("ads", "block"), ("news", "allow")}
+
+
 def test_template_rejects_unruled_urls_of_a_blocked_branch(spark):
     """Labels say that nearly all of a branch is blocked; its other urls follow, the clean branch doesn't."""
     rows = [("h", ["ads", "*"], True)] * 80 + [("h", ["ads", "*"], None)] + [("h", ["news", "*"], False)] * 80
