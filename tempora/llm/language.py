@@ -94,19 +94,20 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 1500, gra
     """Fit the filter on ``text`` and ``lang``; rows without either are ignored.
 
     The model is fitted on a bounded sample: about ``documents_per_language``
-    whole texts of each language, picked by the hash of the text's start and
-    length, so that repeated fits agree; copies count once. A language's n-grams are its
+    different texts of each language, picked by the hash of the whole text, so
+    that repeated fits agree; however many copies a text has, it counts once. A language's n-grams are its
     ``grams_per_language`` most frequent ones that are not at least four times
     as frequent in another language, which keeps quoted foreign words out.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
-    languages = sorted(sizes, key=lambda name: (-sizes[name], name))
+    digest = F.xxhash64("text")
+    sizes = {r["lang"]: r for r in known.groupBy("lang").agg(F.count("*").alias("rows"), F.count_distinct(digest).alias("texts")).collect()}
+    languages = sorted(sizes, key=lambda name: (-sizes[name]["rows"], name))
     if not languages:
         return build_filter([], np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    draw = F.pmod(F.xxhash64(F.substring("text", 1, 200), F.length("text")), F.lit(1_000_000)) / 1_000_000
-    rate = F.create_map(*[F.lit(x) for name in languages for x in (name, documents_per_language / sizes[name])])
-    sample = known.where(draw < rate[F.col("lang")]).select("lang", normalised(F.col("text")).alias("words")).where("words is not null").distinct()
+    draw = F.pmod(digest, F.lit(1 << 40)) / (1 << 40)
+    rate = F.create_map(*[F.lit(x) for name in languages for x in (name, documents_per_language / sizes[name]["texts"])])
+    sample = known.where(draw < rate[F.col("lang")]).distinct().select("lang", normalised(F.col("text")).alias("words")).where("words is not null").distinct()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
