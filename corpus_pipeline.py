@@ -16,8 +16,14 @@ from tempora.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told because they hold no letters."""
-    found = language.language_of(F.col("text"), language.learn_languages(docs))
+    """Drop documents whose language cannot be told because they hold no letters.
+
+    If no document is labelled, no language is known and all with letters stay.
+    """
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(language.normalised(F.col("text")).isNotNull())
+    found = language.language_of(F.col("text"), model)
     return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 

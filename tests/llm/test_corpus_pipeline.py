@@ -20,6 +20,12 @@ def test_stages_drop_mask_and_pack(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(kept[2])
 
 
+def test_unlabelled_corpus_keeps_all_texts_with_letters(spark, tmp_path):
+    rows = [(i, t, None, "s", len(t or "")) for i, t in enumerate(["a quiet garden", "12345", None, "", "été"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {0, 4}
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
