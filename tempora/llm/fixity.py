@@ -8,7 +8,7 @@ that differ are opened.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.llm.lineage import cut
@@ -41,11 +41,17 @@ def hash_tree(records: DataFrame, levels: int) -> list[DataFrame]:
 
 
 def differences(one: DataFrame, other: DataFrame) -> DataFrame:
-    """``archive, offset, expected, found`` where the two levels do not hold the same digest."""
+    """``archive, offset, expected, found`` where the two levels do not hold the same digest.
+
+    Every digest that one side lacks is in one row. Where several share an
+    offset, those of the two sides are paired in order.
+    """
     sides = one.withColumn("expected", F.lit(True)).unionByName(other.withColumn("expected", F.lit(False)))
     alone = sides.groupBy("archive", "offset", "digest").agg(F.count_if("expected").alias("here"), F.count_if(~F.col("expected")).alias("there")).where("here = 0 or there = 0")
     digest = lambda side: F.max(F.when(F.col(side) > 0, F.col("digest")))
-    return alone.groupBy("archive", "offset").agg(digest("here").alias("expected"), digest("there").alias("found"))
+    place = F.row_number().over(Window.partitionBy("archive", "offset", F.col("here") > 0).orderBy("digest"))
+    pairs = alone.withColumn("place", place).groupBy("archive", "offset", "place")
+    return pairs.agg(digest("here").alias("expected"), digest("there").alias("found")).drop("place")
 
 
 def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:

@@ -177,3 +177,13 @@ def test_audit_finds_exactly_the_damage(spark):
     assert found == {good[7][:2]: "missing", good[900][:2]: "missing", good[101][:2]: "changed", ("a1", 5): "extra"}
     assert fixity.audit_replicas(one, one).count() == 0
     assert fixity.audit_replicas(one.limit(0), other.limit(0)).count() == 0
+
+
+def test_audit_lists_every_damaged_record_of_an_offset(spark):
+    # Made-up records without an offset, and two that share one.
+    rows = [("a", None, b"one"), ("a", None, b"two"), ("a", None, b"kept"), ("a", 7, b"three"), ("a", 7, b"four")]
+    schema = "archive string, offset long, content binary"
+    one, other = spark.createDataFrame(rows, schema), spark.createDataFrame([rows[2], ("a", 7, b"new")], schema)
+    found = fixity.audit_replicas(one, other).collect()
+    assert sorted((r.offset, r.status) for r in found) == [(-1, "missing"), (-1, "missing"), (7, "changed"), (7, "missing")]
+    assert len({r.expected for r in found}) == 4
