@@ -1,7 +1,7 @@
 """Whole-table jobs over the corpus: each applies one operator and returns a row per input row.
 
 Every function takes a session and the folder that holds the tables
-``documents``, ``embeddings`` and ``pages``.
+``documents``, ``embeddings``, ``pages`` and ``benchmark``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import byte_pairs, language, near_vectors, packing, personal_data, shards, simhash, top_vectors, url_templates
+from tempora.llm import byte_pairs, decontamination, language, near_vectors, packing, personal_data, shards, simhash, top_vectors, url_templates
 
 # Rules for urls, by host suffix and path prefix; the longest that fits decides.
 URL_RULES = {
@@ -101,3 +101,17 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), capacity=2048)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of the benchmark, and which items they belong to."""
+    found = decontamination.find_test_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), width=10)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
