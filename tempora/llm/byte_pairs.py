@@ -24,7 +24,9 @@ from tempora.llm.words import PartwiseEncoder
 
 # How a text falls into words before any merge (the split pattern of the rank files).
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS_PER_QUERY = 50_000
+# Longer words are merged in pieces first.
+PIECE_LETTERS = 64
+ROWS_PER_QUERY = 8_000_000
 TOKENS_PER_QUERY = 1_000_000
 
 ENCODE_WORDS = """
@@ -68,6 +70,7 @@ class BytePairs:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.spelled = {rank: token for token, rank in ranks.items()}
         self.letter_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pattern = regex.compile(WORD_PATTERN)
         self.encode = PartwiseEncoder(self._encode_parts).encode
@@ -97,21 +100,69 @@ class BytePairs:
         spelled = [w.encode("utf-8", "surrogatepass") for w in words]
         # A word that is a token is taken whole, whatever its merges would give.
         known = {w: np.int32(self.ranks[s]).tobytes() for w, s in zip(words, spelled) if s in self.ranks}
-        rest = [(w, s) for w, s in zip(words, spelled) if w not in known]
-        for at in range(0, len(rest), WORDS_PER_QUERY):
-            some = rest[at : at + WORDS_PER_QUERY]
-            sizes = np.array([len(s) for _, s in some])
+        short = [(w, s) for w, s in zip(words, spelled) if w not in known and len(w) <= PIECE_LETTERS]
+        known.update(zip((w for w, _ in short), self._contract([s for _, s in short])))
+        long = [w for w in words if w not in known]
+        known.update(zip(long, self._encode_long(long)))
+        return known
+
+    def _contract(self, spelled: list[bytes]) -> list[bytes]:
+        """Ids of byte strings, each merged as a whole."""
+        asked, spelled = spelled, list(dict.fromkeys(spelled))
+        encoded: list[bytes] = []
+        # The recursion keeps about half a row per pair of bytes in a string.
+        rows = np.cumsum([len(s) ** 2 for s in spelled], dtype=np.int64) // ROWS_PER_QUERY
+        starts = np.flatnonzero(np.diff(rows, prepend=-1)).tolist()
+        for some in (spelled[a:b] for a, b in zip(starts, [*starts[1:], len(spelled)])):
+            sizes = np.array([len(s) for s in some])
             ends = np.cumsum(sizes)
-            ids = self.letter_ids[np.frombuffer(b"".join([s for _, s in some]), np.uint8)]
+            ids = self.letter_ids[np.frombuffer(b"".join(some), np.uint8)]
             position = (np.arange(len(ids)) - np.repeat(ends - sizes, sizes)).astype(np.int32)
             next_id, next_position = np.append(ids[1:], np.int32(-1)), position + np.int32(1)
             next_id[ends - 1] = next_position[ends - 1] = -1
             word = np.repeat(np.arange(len(some), dtype=np.int32), sizes)
             found = self._rows(ENCODE_WORDS, "letters", word=word, position=position, id=ids, next_position=next_position, next_id=next_id)
             bounds = 4 * np.searchsorted(found["word"].to_numpy(), np.arange(len(some) + 1))
-            encoded = found["id"].to_numpy().astype("<i4").tobytes()
-            known.update((w, encoded[a:b]) for (w, _), a, b in zip(some, bounds.tolist(), bounds[1:].tolist()))
-        return known
+            merged = found["id"].to_numpy().astype("<i4").tobytes()
+            encoded += [merged[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+        merged_as = dict(zip(spelled, encoded))
+        return [merged_as[s] for s in asked]
+
+    def _encode_long(self, words: list[str]) -> list[bytes]:
+        """Ids of long words, in time that grows with their length.
+
+        A word's pieces are merged on their own and then joined two by two, all
+        words at once. Only tokens near a joint can differ from those of the
+        whole word.
+        """
+        pieces = [[w[at : at + PIECE_LETTERS].encode("utf-8", "surrogatepass") for at in range(0, len(w), PIECE_LETTERS)] for w in words]
+        merged = iter(self._contract([piece for own in pieces for piece in own]))
+        parts = [[np.frombuffer(next(merged), "<i4") for _ in own] for own in pieces]
+        while any(len(own) > 1 for own in parts):
+            joints = iter(self._join([(own[i], own[i + 1]) for own in parts for i in range(0, len(own) - 1, 2)]))
+            parts = [[next(joints) if i + 1 < len(own) else own[i] for i in range(0, len(own), 2)] for own in parts]
+        return [own[0].tobytes() for own in parts]
+
+    def _join(self, sides: list[tuple[np.ndarray, np.ndarray]], reach: int = 1) -> list[np.ndarray]:
+        """Ids of each two neighbouring strings taken together.
+
+        Ids are those of the whole string if every two neighbours are what
+        merging just these two gives. So the last ids of the left side and the
+        first of the right one are merged anew; if the outermost of them come
+        out as they were, all others hold. Else more of them are taken.
+        """
+        windows = [b"".join([self.spelled[i] for i in (*left[-reach:].tolist(), *right[:reach].tolist())]) for left, right in sides]
+        joined, open_sides = [], []
+        for number, ((left, right), merged) in enumerate(zip(sides, self._contract(windows))):
+            ids = np.frombuffer(merged, "<i4")
+            holds = (reach >= len(left) or ids[0] == left[-reach]) and (reach >= len(right) or ids[-1] == right[reach - 1])
+            joined.append(np.concatenate([left[:-reach], ids, right[reach:]]))
+            if not holds:
+                open_sides.append(number)
+        if open_sides:
+            for number, ids in zip(open_sides, self._join([sides[n] for n in open_sides], 2 * reach)):
+                joined[number] = ids
+        return joined
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
         """The bytes that each text's ids stand for."""

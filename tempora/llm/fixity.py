@@ -18,10 +18,15 @@ STRETCH_BITS = 20
 FAN_BITS = 4
 
 
+def content_digest(content: Column) -> Column:
+    """A record's digest, from its bytes and their number; null counts as empty."""
+    known = F.coalesce(content.cast("binary"), F.lit(b""))
+    return F.concat_ws(":", F.octet_length(known), F.sha2(known, 256))
+
+
 def record_digests(records: DataFrame) -> DataFrame:
-    """``archive, offset, digest`` of every record, from its bytes and their number."""
-    content = F.coalesce(F.col("content").cast("binary"), F.lit(b""))
-    digest = F.concat_ws(":", F.octet_length(content), F.sha2(content, 256))
+    """``archive, offset, digest`` of every record; ``digest`` is taken from the content unless it is there."""
+    digest = F.col("digest") if "digest" in records.columns else content_digest(F.col("content"))
     return records.select(F.coalesce("archive", F.lit("")).alias("archive"), F.coalesce("offset", F.lit(-1)).cast("long").alias("offset"), digest.alias("digest")).distinct()
 
 
@@ -57,7 +62,8 @@ def differences(one: DataFrame, other: DataFrame) -> DataFrame:
 def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Every record that differs between two replicas of the same archives.
 
-    Both hold ``archive``, ``offset`` and ``content``. Returns archive,
+    Both hold ``archive``, ``offset`` and ``content``, or instead of that its
+    ``digest`` by :func:`content_digest`. Returns archive,
     offset, status (``missing`` from the replica, ``extra`` in it, or
     ``changed``) and the two digests (length and SHA-256), null where there is
     no record. Null content counts as empty; a record without archive or

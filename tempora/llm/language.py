@@ -142,7 +142,8 @@ def language_of(text: Column, model: LanguageFilter) -> Column:
     def judged(words: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.judge(w) for w in words], columns=["lang_pred", "score"])
 
-    return judged(normalised(text))
+    # So marked, it runs once for each text, however many expressions use its result.
+    return judged.asNondeterministic()(normalised(text))
 
 
 def identify_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame:

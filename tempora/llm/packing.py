@@ -34,16 +34,20 @@ TEXTS_AT_A_TIME = 2000
 def tokenizer(file: str) -> PartwiseEncoder:
     """Encoder for a byte-level BPE vocabulary in the JSON format of the tokenizers library.
 
-    Special tokens are not recognised; their spelling is ordinary text.
+    The spelling of a special token in a text gives that token, as it does in that library.
     """
     with open(file, encoding="utf-8") as lines:
         content = json.load(lines)
     # The file spells bytes as visible characters: printable ones as themselves, the others from U+0100 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
-    special = {token["id"] for token in content["added_tokens"]}
-    ranks = {bytes(letters[c] for c in token): rank for token, rank in content["model"]["vocab"].items() if rank not in special}
-    encode = tiktoken.Encoding("documents", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): rank for token, rank in content["model"]["vocab"].items() if token not in special}
+    library = tiktoken.Encoding("documents", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(part: str) -> list[int]:
+        return library.encode(part, allowed_special="all") if any(name in part for name in special) else library.encode_ordinary(part)
+
     return PartwiseEncoder(lambda parts: [array("i", encode(part)).tobytes() for part in parts])
 
 

@@ -9,10 +9,8 @@ and validates it. Text without anchors is never looked at twice.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -65,11 +63,11 @@ def find_personal_data(text: str) -> list[Span]:
     ``email``, ``ip``, ``card`` and ``phone`` are found from left to right
     without overlap inside a kind; a candidate that fails validation is passed
     over as a whole. ``account`` (an identifier after a cue word, at least six
-    digits) and ``login`` (user and password in a url) are added where they
-    overlap none of those.
+    digits) and ``login`` (user and password in a url, with the host) are added
+    to those, which they may overlap: a login's password and host often look
+    like an address.
     """
     spans: list[Span] = []
-    extra: list[Span] = []
     free = dict.fromkeys(KINDS, 0)  # where the next span of a kind may start
     size = len(text)
     for last, anchor in anchors().iter(text):
@@ -87,10 +85,10 @@ def find_personal_data(text: str) -> list[Span]:
                     spans.append(Span("phone", last, m.end()))
         elif anchor == "://":
             if m := LOGIN.match(text, last + 1):
-                extra.append(Span("login", last + 1, m.end()))
+                spans.append(Span("login", last + 1, m.end()))
         elif anchor == "cue":
             if (last + 1 == size or not text[last + 1].isalpha()) and (m := ACCOUNT.match(text, last + 1)) and sum(map(str.isdigit, m[1])) >= 6:
-                extra.append(Span("account", m.start(1), m.end(1)))
+                spans.append(Span("account", m.start(1), m.end(1)))
         else:
             if last >= free["card"] and (m := CARD.match(text, last)):
                 free["card"] = m.end()
@@ -103,14 +101,7 @@ def find_personal_data(text: str) -> list[Span]:
                 parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
                 if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                     spans.append(Span("ip", last, m.end()))
-    in_order = lambda s: (s.start, KINDS.index(s.kind))
-    spans.sort(key=in_order)
-    starts, reach = [s.start for s in spans], list(accumulate((s.end for s in spans), max))
-    for new in extra:
-        before = bisect_left(starts, new.end)
-        if not before or reach[before - 1] <= new.start:
-            spans.append(new)
-    return sorted(set(spans), key=in_order)
+    return sorted(set(spans), key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
 def masked(text: str, spans: list[Span]) -> str:

@@ -68,11 +68,13 @@ def top_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, scal
     floor(scale * x). Returns query_id, rank (from 1), vec_id and score; ties
     go to the smaller vec_id, and a query never finds itself. Null vectors and
     those with null or non-finite components take no part; a shorter vector
-    counts as zero where it has no component. Queries and candidates meet in
+    counts as zero where it has no component. Repeated rows count once; of
+    different vectors with one id, the smallest does. Queries and candidates meet in
     blocks of bounded size, and only each block's best rows are merged.
     """
     sound = vectors.where(is_finite(F.col("embedding")) & F.col("vec_id").isNotNull())
-    rows = sound.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.coalesce(is_query, F.lit(False)).alias("asks"))
+    asks = F.bool_or(F.coalesce(is_query, F.lit(False))).alias("asks")
+    rows = sound.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"), asks)
     count, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, query_blocks = max(1, -(-count // CANDIDATE_BLOCK)), max(1, -(-asked // QUERY_BLOCK))
 

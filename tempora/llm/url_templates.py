@@ -16,7 +16,7 @@ from tempora.llm.lineage import cut
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WILDCARD = "*"
-# A segment stays as it is if at least so many urls have it at the same place.
+# A segment stays as it is if at least so many paths have it at the same place.
 FIXED_URLS = 3
 # Labels that a parent's share counts for when a branch is judged.
 PRIOR_LABELS = 5.0
@@ -53,20 +53,20 @@ def with_templates(urls: DataFrame) -> DataFrame:
     """Add ``template``, the url's path with varying segments as wildcards.
 
     ``urls`` has ``host``, ``path`` and ``segments``. A segment stays as it is
-    if at least FIXED_URLS urls have it below the same template, however large
-    the host. Every pass settles at least one more depth; most hosts need two.
+    if at least FIXED_URLS different paths have it below the same template,
+    however large the host and however often it was crawled. Every pass settles at least one more depth; most hosts need two.
     """
     wild = F.transform("segments", lambda _: F.lit(WILDCARD)).alias("template")
-    paths = cut(urls.groupBy("host", "path", "segments").agg(F.count("*").alias("urls")).select("host", "path", "urls", "segments", wild))
+    paths = cut(urls.select("host", "path", "segments").distinct().select("host", "path", "segments", wild))
     moving = True
     while moving:
         branches = F.transform("segments", lambda s, n: F.struct(F.slice("template", F.lit(1), n).alias("above"), s.alias("segment")))
-        parts = paths.select("host", "path", "urls", "template", F.posexplode(branches).alias("depth", "branch"))
-        often = parts.groupBy("host", "branch").agg(F.sum("urls").alias("all")).where(F.col("all") >= FIXED_URLS).select("host", "branch", F.lit(True).alias("fixed"))
+        parts = paths.select("host", "path", "template", F.posexplode(branches).alias("depth", "branch"))
+        often = parts.groupBy("host", "branch").agg(F.count("*").alias("paths")).where(F.col("paths") >= FIXED_URLS).select("host", "branch", F.lit(True).alias("fixed"))
         name = F.when(F.col("fixed"), F.col("branch.segment")).otherwise(F.lit(WILDCARD))
         part = F.struct("depth", F.col("branch.segment").alias("segment"), name.alias("name"), (name != F.get("template", F.col("depth"))).alias("moved"))
-        again = parts.join(often, ["host", "branch"], "left").groupBy("host", "path", "urls").agg(F.array_sort(F.collect_list(part)).alias("parts"))
-        paths = cut(again.select("host", "path", "urls", F.col("parts.segment").alias("segments"), F.col("parts.name").alias("template"), F.exists("parts", lambda x: x["moved"]).alias("moved")))
+        again = parts.join(often, ["host", "branch"], "left").groupBy("host", "path").agg(F.array_sort(F.collect_list(part)).alias("parts"))
+        paths = cut(again.select("host", "path", F.col("parts.segment").alias("segments"), F.col("parts.name").alias("template"), F.exists("parts", lambda x: x["moved"]).alias("moved")))
         moving = not paths.where("moved").isEmpty()
     found = urls.join(paths.select("host", "path", "template"), ["host", "path"], "left")
     return found.withColumn("template", F.coalesce("template", "segments")).drop("segments")
@@ -118,7 +118,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     verdict = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(said)) for rule, said in rules.items()], F.lit(None).cast("string"))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     templates = with_templates(urls.withColumn("said", verdict).withColumn("segments", segments))
-    shares = blocked_shares(templates.select("host", "template", (F.col("said") == "block").alias("blocked")))
+    # A path crawled many times is one label.
+    labels = templates.select("host", "path", "template", (F.col("said") == "block").alias("blocked")).distinct()
+    shares = blocked_shares(labels)
     learned = F.when((F.col("own_labels") >= REJECT_LABELS) & (F.col("blocked_share") >= REJECT_SHARE), "block").otherwise("allow")
     return templates.join(shares, ["host", "template"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("said", learned).alias("verdict"), F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "blocked_share"

@@ -26,6 +26,16 @@ def test_unlabelled_corpus_keeps_all_texts_with_letters(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {0, 4}
 
 
+def test_languages_are_named_and_repeated_rows_kept_once(spark, tmp_path):
+    one, other = "the river runs between the houses and the garden ", "der fluss und das haus zwischen den bergen "
+    rows = [(i, (one if i % 2 else other) * (i + 1), None if i > 7 else ("en" if i % 2 else "de"), "s", 9) for i in range(10)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    named = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert {(r.doc_id, r.lang) for r in named.collect()} == {(i, "en" if i % 2 else "de") for i in range(10)}
+    kept = [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    assert {0, 1} <= set(kept) and len(kept) == len(set(kept))
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -101,7 +101,9 @@ def test_top_vectors_equal_all_scores(spark, monkeypatch, block):
     for query in (i for i in whole if i % 4 == 0):
         scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)
         expected |= {(query, rank, i, -s) for rank, (s, i) in enumerate(scores[:20], 1)}
-    assert {tuple(r) for r in top_vectors.top_by_inner_product(table, F.col("vec_id") % 4 == 0).collect()} == expected
+    repeated = table.unionByName(table.where("vec_id < 50"))
+    found = top_vectors.top_by_inner_product(repeated, F.col("vec_id") % 4 == 0).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
     assert top_vectors.top_by_inner_product(table.limit(0), F.col("vec_id") % 4 == 0).count() == 0
 
 
@@ -148,6 +150,15 @@ def test_small_sections_of_a_large_host_are_judged_apart(spark):
     assert {r.template for r in found if r.path.startswith("/section7/")} == {"/section7/*"}
 
 
+def test_pages_crawled_again_keep_their_template(spark):
+    urls = [f"http://shop.com/de/{i}" for i in range(80)] * 3 + ["http://shop.com//de/81", "http://shop.com/en/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_templates.judge_urls(pages, {"com/de/": "block"}).collect()
+    assert {r.template for r in found if "/de/" in r.path} == {"/de/*"}
+    # The doubled slash escapes the rule but not the template.
+    assert {(r.path, r.verdict) for r in found if r.rule is None} == {("//de/81", "block"), ("/en/1", "allow")}
+
+
 def test_branches_far_down_are_judged_apart(spark):
     top = "deep.com/" + "/".join("abcdefghijklmn")
     rules = {f"{top}/ads/1": "block", f"{top}/news/1": "allow"}
