@@ -87,16 +87,37 @@ def is_late(delay_ms: int) -> Column:
     return F.col("high_before").isNotNull() & (F.col("we_ms") + delay_ms <= F.col("high_before"))
 
 
+def windows_of(shapes=DEFAULT_SHAPES) -> Column:
+    """All windows of an event as an array of ``window_type, ws_ms, we_ms``, from its ``t_ms``."""
+    found = []
+    for shape in shapes:
+        slide = shape.slide_ms or shape.size_ms
+        starts = [F.col("t_ms")]
+        if not shape.is_session:
+            starts = [F.floor(F.col("t_ms") / slide) * slide - k * slide for k in range(-(-shape.size_ms // slide))]
+        length = shape.gap_ms if shape.is_session else shape.size_ms
+        found += [F.struct(F.lit(shape.window_type).alias("window_type"), start.alias("ws_ms"), (start + length).alias("we_ms")) for start in starts]
+    # The earliest window of a size that is no multiple of the slide may have ended before the event.
+    return F.filter(F.array(*found), lambda w: F.col("t_ms") < w["we_ms"])
+
+
 def late_pairs(ev: DataFrame, shapes=DEFAULT_SHAPES, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
     """All late (event, window) pairs of the given shapes.
 
     ``ev`` carries ``t_ms`` and ``high_before``.
     """
-    frames = [window_pairs(ev, s).where(is_late(delay_ms)) for s in shapes]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    late = F.filter(windows_of(shapes), lambda w: w["we_ms"] + delay_ms <= F.col("high_before"))
+    return ev.select("*", F.inline(late))
+
+
+def events_with_progress(spark: SparkSession, events: DataFrame) -> DataFrame:
+    """Valid events with ``t_ms`` and ``high_before``, for a plan that uses them once.
+
+    The events are staged, since their order and its summary both read them.
+    """
+    from tempora.sources.sinks import stage
+
+    return with_high_before(stage(spark, with_event_millis(events), "events"))
 
 
 def _high_of(ev: DataFrame) -> Column:

@@ -6,17 +6,16 @@ message sees (the largest event time among earlier messages) and a message's
 table would move every row into one task. Instead the order key's leading
 timestamp is cut into a hierarchy of time buckets:
 
-* rows are ranked inside their exact instant (a window partitioned by the
-  instant and ordered by the tie-breaking columns);
-* one summary row per instant, per second and per day is built by
-  aggregation, and each level's prefix is a window partitioned by its parent
-  bucket, so no window partition ever holds more than the 1,000,000 instants
-  of a second, the 86,400 seconds of a day, or (at the top) the number of
-  days spanned;
-* prefixes are joined back down the hierarchy; each summary table is small,
-  and adaptive execution broadcasts it when its measured size allows.
-
-The heavy input is shuffled once, on the instant.
+* rows are scanned in order inside their second (a window partitioned by the
+  second);
+* one summary row per second and per day is built by aggregation, and each
+  level's prefix is a window partitioned by its parent bucket, so no window
+  partition holds more than the rows of one second, the 86,400 seconds of a
+  day, or (at the top) the number of days spanned;
+* prefixes are joined back to the rows; there is one per second that occurs,
+  and adaptive execution broadcasts them when their measured size allows.
+
+The heavy input is shuffled once, on the second.
 """
 
 from __future__ import annotations
@@ -26,9 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Parent bucket widths, each in units of the level below: micros -> seconds
-# -> days.
-_LEVELS = (1_000_000, 86_400)
+# Parent bucket widths, each in units of the level below: seconds -> days.
+_LEVELS = (86_400,)
 
 
 def _agg(kind: str, c: Column | str) -> Column:
@@ -83,24 +81,24 @@ def with_prior(
     ``"max"`` (largest ``measure`` among earlier rows, null for the first)
     or ``"count"`` (number of earlier rows).
     """
-    inst = "_inst"
-    base = df.withColumn(inst, F.unix_micros(F.col(order_ts)))
-    w = Window.partitionBy(inst).orderBy(*tie_cols).rowsBetween(Window.unboundedPreceding, -1)
+    second = "_second"
+    base = df.withColumn(second, F.unix_seconds(F.col(order_ts)))
+    w = Window.partitionBy(second).orderBy(order_ts, *tie_cols).rowsBetween(Window.unboundedPreceding, -1)
     if kind == "max":
         within = F.max(measure).over(w)
-        per_inst = F.max(measure)
+        per_second = F.max(measure)
     elif kind == "count":
         within = F.count(F.lit(1)).over(w)
-        per_inst = F.count(F.lit(1))
+        per_second = F.count(F.lit(1))
     else:
         raise ValueError(f"unknown kind {kind!r}")
     ranked = base.withColumn("_within", within)
     # The summary is a partial aggregate of the input itself, so the heavy
     # rows are shuffled only once (for the ranking window).
-    summary = base.groupBy(inst).agg(per_inst.alias("m"))
-    prefix = _prefix_table(summary, inst, kind, _LEVELS).withColumnRenamed("before", "_before")
-    joined = ranked.join(prefix, inst, "left")
-    return joined.withColumn(out, _combine(kind, F.col("_before"), F.col("_within"))).drop(inst, "_within", "_before")
+    summary = base.groupBy(second).agg(per_second.alias("m"))
+    prefix = _prefix_table(summary, second, kind, _LEVELS).withColumnRenamed("before", "_before")
+    joined = ranked.join(prefix, second, "left")
+    return joined.withColumn(out, _combine(kind, F.col("_before"), F.col("_within"))).drop(second, "_within", "_before")
 
 
 def with_position(df: DataFrame, order_ts: str, tie_cols: Sequence[str], out: str = "position") -> DataFrame:

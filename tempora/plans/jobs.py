@@ -110,7 +110,7 @@ def resume_window_jobs(spark: SparkSession, folder: str, stop_at: str = "2024-03
 # -- lateness audits --------------------------------------------------------
 
 def _events_with_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return L.prepare(spark, valid_events(spark, folder)).events
+    return L.events_with_progress(spark, valid_events(spark, folder))
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
