@@ -21,34 +21,31 @@ from tempora.operators.ingest import parse_results
 from tempora.plans.tables import EVENT_TOPIC, topic, topic_stream, valid_events
 from tempora.session import scratch_path
 from tempora.sources.sinks import merge_window_range, stage, written
-from tempora.streaming.restart import run_with_restart
-from tempora.streaming.window_jobs import publish_closed_sessions, published_results, start_window_jobs
+from tempora.streaming.event_feed import start_event_feed
+from tempora.streaming.restart import landed_in_parts
+from tempora.streaming.window_jobs import job_checkpoint, open_windows, publish_closed_sessions, published_results, run_window_jobs, start_window_job
 
 RESULT_COLUMNS = ["topic", "key", "window_start", "window_end", "value", "window_type"]
 
 
 def _streamed(spark: SparkSession, folder: str, shapes: tuple[L.Shape, ...], output: str | None) -> DataFrame:
-    """Run window jobs over the landed topic as a stream, to its end, and read their results back.
+    """Run window jobs over the landed topic as streams, to its end, and read their results back.
 
     ``output`` gets the JSON results by topic, the quarantined messages and
-    the jobs' checkpoint. All files landed so far form one micro-batch, since
+    a checkpoint per job. All files landed so far form one micro-batch, since
     files need not lie in arrival order; a later call with the same folder
     continues with the files that are new.
     """
     output = output or scratch_path(spark, "window-jobs")
-    _start_jobs(spark, topic_stream(spark, folder, EVENT_TOPIC), shapes, output).awaitTermination()
+    run_window_jobs(spark, topic_stream(spark, folder, EVENT_TOPIC), output, shapes)
     return _job_results(spark, shapes, output)
 
 
-def _start_jobs(spark: SparkSession, stream: DataFrame, shapes: tuple[L.Shape, ...], output: str) -> StreamingQuery:
-    return start_window_jobs(spark, stream, f"{output}/results", f"{output}/checkpoint", shapes, trigger={"availableNow": True})
-
-
 def _job_results(spark: SparkSession, shapes: tuple[L.Shape, ...], output: str) -> DataFrame:
     """All results of jobs whose input has ended, read back from what they published."""
     for shape in shapes:
         if shape.is_session:
-            publish_closed_sessions(spark, f"{output}/results", f"{output}/checkpoint", shape)
+            publish_closed_sessions(spark, f"{output}/results", job_checkpoint(output, shape), shape)
     return W.label_topic(published_results(spark, f"{output}/results", shapes)).select(*RESULT_COLUMNS)
 
 
@@ -101,12 +98,44 @@ def backfill_window_results(
 
 
 def resume_window_jobs(spark: SparkSession, folder: str, stop_at: str = "2024-03-05T00:00:00Z", output: str | None = None) -> DataFrame:
-    """The three jobs stopped at ``stop_at`` and restarted on their checkpoint; the results equal one run's."""
+    """The three jobs stopped at ``stop_at`` and restarted on their checkpoints; the results equal one run's."""
     output = output or scratch_path(spark, "resume-window-jobs")
-    run_with_restart(spark, topic(spark, folder, EVENT_TOPIC), stop_at, f"{output}/landing", lambda stream: _start_jobs(spark, stream, L.DEFAULT_SHAPES, output))
+    for stream in landed_in_parts(spark, topic(spark, folder, EVENT_TOPIC), stop_at, f"{output}/landing"):
+        run_window_jobs(spark, stream, output)
+    return _job_results(spark, L.DEFAULT_SHAPES, output)
+
+
+def restart_one_window_job(
+    spark: SparkSession, folder: str, stop_at: str = "2024-03-05T00:00:00Z", stopped: L.Shape = L.SESSION_30S, output: str | None = None
+) -> DataFrame:
+    """One job stopped at ``stop_at`` and restarted once the other two, which run on, have finished."""
+    output = output or scratch_path(spark, "restart-one-job")
+    feed, once = f"{output}/feed", {"availableNow": True}
+
+    def start(shape: L.Shape, trigger: dict) -> StreamingQuery:
+        return start_window_job(spark, feed, f"{output}/results", job_checkpoint(output, shape), shape, trigger)
+
+    running: list[StreamingQuery] = []
+    for stream in landed_in_parts(spark, topic(spark, folder, EVENT_TOPIC), stop_at, f"{output}/landing"):
+        start_event_feed(spark, stream, feed, once).awaitTermination()
+        if not running:
+            running = [start(shape, {"processingTime": "1 second"}) for shape in L.DEFAULT_SHAPES if shape != stopped]
+            start(stopped, once).awaitTermination()
+    for job in running:
+        job.processAllAvailable()
+        job.stop()
+    start(stopped, once).awaitTermination()
     return _job_results(spark, L.DEFAULT_SHAPES, output)
 
 
+def open_windows_in_checkpoint(spark: SparkSession, folder: str, stop_at: str = "2024-03-05T00:00:00Z", output: str | None = None) -> DataFrame:
+    """The windows still open in the checkpoints of the three jobs, stopped at ``stop_at``, with their sums so far."""
+    output = output or scratch_path(spark, "stopped-window-jobs")
+    run_window_jobs(spark, next(landed_in_parts(spark, topic(spark, folder, EVENT_TOPIC), stop_at, f"{output}/landing")), output)
+    found = [open_windows(spark, job_checkpoint(output, shape), shape) for shape in L.DEFAULT_SHAPES]
+    return found[0].unionByName(found[1]).unionByName(found[2]).select("window_type", "key", "window_start", "window_end", "value")
+
+
 # -- lateness audits --------------------------------------------------------
 
 def _events_with_progress(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,14 @@
 """Event-time window jobs on a live topic, with exact lateness per message.
 
 Spark's built-in streaming watermark advances once per micro-batch, so rows
-inside one batch never see each other's progress. These jobs instead run
-:func:`tempora.operators.lateness.job_step` on every micro-batch through
-``foreachBatch``: inside the batch each event sees the progress of all
-earlier arrivals, and the state carried between batches (largest event time
-so far and the windows still open) is a small parquet table per batch under
-the job's checkpoint folder. Outputs are written per batch id with overwrite,
-so a batch replayed after a failure rewrites the same files and each closed
-window is published exactly once.
-
-Streaming reads of a landed topic folder pick up new files as new messages;
-Kafka works the same way through :func:`tempora.sources.topics.from_kafka`.
+inside one batch never see each other's progress. These jobs read the event
+feed instead (:mod:`tempora.streaming.event_feed`), where every event carries
+the progress of all earlier arrivals, and run
+:func:`tempora.operators.lateness.job_step` on it. There is one job per window
+shape. Each has its own checkpoint, which holds the batches it has read and the
+windows still open, so it stops and restarts on its own. Outputs are written
+per batch id with overwrite: a batch repeated after a failure rewrites the same
+files, and each closed window is published exactly once.
 """
 
 from __future__ import annotations
@@ -20,62 +17,77 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tempora.operators import lateness as L
-from tempora.operators.ingest import parse_events
 from tempora.operators.reports import result_payload
 from tempora.operators.windows import TOPIC_OF
 from tempora.sources.sinks import read_table_or_none
-from tempora.streaming.offsets import new_messages, remember_messages
+from tempora.streaming.event_feed import batch_stream, events_of, start_event_feed
 
 
-def _state_dir(checkpoint: str, shape: L.Shape, batch_id: int) -> str:
-    return os.path.join(checkpoint, "state", shape.window_type.lower(), f"batch={batch_id}")
+def _state_before(spark: SparkSession, checkpoint: str, batch_id: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """Progress and open windows after the latest earlier batch of a job."""
+    for earlier in range(batch_id - 1, -1, -1):
+        done = read_table_or_none(spark, f"{checkpoint}/state/batch={earlier}/high")
+        if done is not None:
+            return done, spark.read.parquet(f"{checkpoint}/state/batch={earlier}/open")
+    return None, None
 
 
-def _previous_state(spark: SparkSession, checkpoint: str, shape: L.Shape, batch_id: int):
-    """State committed by the latest earlier batch (batches may be skipped if empty)."""
-    for prev in range(batch_id - 1, -1, -1):
-        base = _state_dir(checkpoint, shape, prev)
-        high = read_table_or_none(spark, os.path.join(base, "high"))
-        if high is not None:
-            return high, spark.read.parquet(os.path.join(base, "open"))
-    return None, None
+def _last_state(spark: SparkSession, checkpoint: str) -> tuple[DataFrame | None, DataFrame | None]:
+    states = read_table_or_none(spark, f"{checkpoint}/state/*/high")
+    if states is None:
+        return None, None
+    batches = states.select(F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("int").alias("batch"))
+    return _state_before(spark, checkpoint, batches.agg(F.max("batch")).first()[0] + 1)
+
+
+def process_batch(spark: SparkSession, announced: DataFrame, batch_id: int, feed: str, output: str, checkpoint: str, shape: L.Shape, delay_ms: int = L.DEFAULT_DELAY_MS) -> None:
+    """Fold newly announced feed batches into one window job."""
+    high, still_open = _state_before(spark, checkpoint, batch_id)
+    read_upto = -1 if high is None else high.first()["feed_batch"]
+    new = sorted(r.batch for r in announced.select("batch").distinct().collect() if r.batch > read_upto)
+    if not new:
+        return
+    step = L.job_step(spark, None, shape, prev_open=still_open, delay_ms=delay_ms, progress=events_of(spark, feed, new))
+    rows = L.as_result_rows(step.emitted)
+    rows.select(result_payload(rows).alias("value")).write.mode("overwrite").text(f"{output}/{TOPIC_OF[shape.window_type]}/batch={batch_id}")
+    step.open.write.mode("overwrite").parquet(f"{checkpoint}/state/batch={batch_id}/open")
+    # Written last: the state counts from then on.
+    step.high.select("high_ms", F.lit(new[-1]).alias("feed_batch")).write.mode("overwrite").parquet(f"{checkpoint}/state/batch={batch_id}/high")
+
 
+def start_window_job(spark: SparkSession, feed: str, output: str, checkpoint: str, shape: L.Shape, trigger: dict | None = None) -> StreamingQuery:
+    """Start one window job on an event feed.
 
-def process_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    output: str,
-    checkpoint: str,
-    shapes=L.DEFAULT_SHAPES,
-    delay_ms: int = L.DEFAULT_DELAY_MS,
-) -> None:
-    """Fold one micro-batch of topic rows into the window jobs."""
-    parsed, progress = new_messages(spark, parse_events(batch), batch_id, checkpoint).persist(), None
-    try:
-        rejects = parsed.where(~F.col("accepted")).select("topic", "partition", "offset", "arrival", "raw")
-        rejects.write.mode("overwrite").parquet(os.path.join(output, "quarantine", f"batch={batch_id}"))
-        events = parsed.where(F.col("accepted")).select("topic", "partition", "offset", "id", "event_time", "value", "arrival")
-        for shape in shapes:
-            prev_high, prev_open = _previous_state(spark, checkpoint, shape, batch_id)
-            # All shapes have seen the same events, so they share one progress.
-            if progress is None:
-                progress = L.prepare(spark, events, prev_high, staged=False)
-                progress.events = progress.events.persist()
-            step = L.job_step(spark, events, shape, prev_high, prev_open, delay_ms, progress=progress)
-            out_rows = L.as_result_rows(step.emitted)
-            payloads = out_rows.select(result_payload(out_rows).alias("value"))
-            payloads.write.mode("overwrite").text(os.path.join(output, TOPIC_OF[shape.window_type], f"batch={batch_id}"))
-            base = _state_dir(checkpoint, shape, batch_id)
-            step.open.write.mode("overwrite").parquet(os.path.join(base, "open"))
-            step.high.write.mode("overwrite").parquet(os.path.join(base, "high"))
-        remember_messages(spark, parsed, batch_id, checkpoint)
-    finally:
-        if progress is not None:
-            progress.events.unpersist()
-        parsed.unpersist()
+    ``trigger`` defaults to a 10-second processing-time trigger (the
+    checkpoint interval); pass ``{"availableNow": True}`` to drain and stop.
+    """
+    return (
+        batch_stream(spark, feed).writeStream.option("checkpointLocation", f"{checkpoint}/offsets")
+        .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, feed, output, checkpoint, shape))
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+        .start()
+    )
+
+
+def job_checkpoint(output: str, shape: L.Shape) -> str:
+    """Where :func:`run_window_jobs` keeps a job's checkpoint."""
+    return f"{output}/jobs/{shape.window_type.lower()}"
+
+
+def run_window_jobs(spark: SparkSession, topic_stream: DataFrame, output: str, shapes=L.DEFAULT_SHAPES) -> None:
+    """Feed all that has landed in a topic, run the window jobs on it side by side, and stop.
+
+    ``output`` gets the feed with its quarantine, the results by topic and a
+    checkpoint per job. A later call with the same folder reads on from there.
+    """
+    once = {"availableNow": True}
+    start_event_feed(spark, topic_stream, f"{output}/feed", once).awaitTermination()
+    jobs = [start_window_job(spark, f"{output}/feed", f"{output}/results", job_checkpoint(output, shape), shape, once) for shape in shapes]
+    for job in jobs:
+        job.awaitTermination()
 
 
 def publish_closed_sessions(spark: SparkSession, output: str, checkpoint: str, shape: L.Shape = L.SESSION_30S) -> None:
@@ -85,16 +97,28 @@ def publish_closed_sessions(spark: SparkSession, output: str, checkpoint: str, s
     is still on time could join it. Call this after the last batch; if input
     goes on after all, the next call replaces what this one published.
     """
-    states = read_table_or_none(spark, os.path.join(checkpoint, "state", shape.window_type.lower(), "*", "high"))
-    if states is None:
+    high, still_open = _last_state(spark, checkpoint)
+    if high is None:
         return
-    batches = states.select(F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("int").alias("batch"))
-    last = batches.agg(F.max("batch")).first()[0]
-    high, still_open = _previous_state(spark, checkpoint, shape, last + 1)
     rows = L.as_result_rows(L.closed_at_end(still_open, shape, high))
     rows.select(result_payload(rows).alias("value")).write.mode("overwrite").text(os.path.join(output, TOPIC_OF[shape.window_type], "batch=end"))
 
 
+def open_windows(spark: SparkSession, checkpoint: str, shape: L.Shape, delay_ms: int = L.DEFAULT_DELAY_MS) -> DataFrame:
+    """The windows still open in a job's checkpoint, as result rows with their sums so far.
+
+    Reads the checkpoint only, and leaves it as it is. A job that has read
+    nothing has no open windows.
+    """
+    high, still_open = _last_state(spark, checkpoint)
+    if high is None:
+        return spark.createDataFrame([], "key string, window_start timestamp, window_end timestamp, value double, window_type string")
+    bounds = ("start_ms", F.col("last_ms") + shape.gap_ms) if shape.is_session else ("ws_ms", F.col("we_ms"))
+    windows = still_open.select("key", F.col(bounds[0]).alias("ws_ms"), bounds[1].alias("we_ms"), "value", F.lit(shape.window_type).alias("window_type"))
+    # A closed session may wait in the state until no event can join it.
+    return L.as_result_rows(windows.where(F.col("we_ms") + delay_ms > high.agg(F.max("high_ms")).scalar()))
+
+
 def published_results(spark: SparkSession, output: str, shapes=L.DEFAULT_SHAPES) -> DataFrame:
     """The JSON results that the jobs have published, as typed result rows."""
     lines = spark.read.text([os.path.join(output, TOPIC_OF[shape.window_type]) for shape in shapes], recursiveFileLookup=True)
@@ -104,30 +128,6 @@ def published_results(spark: SparkSession, output: str, shapes=L.DEFAULT_SHAPES)
     )
 
 
-def start_window_jobs(
-    spark: SparkSession,
-    topic_stream: DataFrame,
-    output: str,
-    checkpoint: str,
-    shapes=L.DEFAULT_SHAPES,
-    trigger: dict | None = None,
-):
-    """Start the window jobs over a stream of topic rows; returns the query.
-
-    ``trigger`` defaults to a 10-second processing-time trigger (the
-    checkpoint interval); pass ``{"availableNow": True}`` to drain and stop.
-    To restart the jobs apart from each other, start one query per shape, each
-    with a checkpoint folder of its own.
-    """
-    trigger = trigger or {"processingTime": "10 seconds"}
-    writer = (
-        topic_stream.writeStream.option("checkpointLocation", os.path.join(checkpoint, "offsets"))
-        .foreachBatch(lambda df, bid: process_batch(spark, df, bid, output, checkpoint, shapes))
-        .trigger(**trigger)
-    )
-    return writer.start()
-
-
 def watermarked_window_sums(
     events: DataFrame, shape: L.Shape, delay: str = "2 seconds", key: str = "id"
 ) -> DataFrame:

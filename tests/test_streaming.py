@@ -1,14 +1,18 @@
 """The live window jobs: micro-batches in arrival order give the whole-table result."""
 
+import datetime as dt
 import json
 import random
 
+import pytest
+
 from helpers import at
 from tempora.operators import lateness as L
 from tempora.operators.ingest import accepted_events
+from tempora.plans import jobs
 from tempora.plans.jobs import fanout
 from tempora.sources.topics import TOPIC_SCHEMA, read_topic_stream
-from tempora.streaming.window_jobs import publish_closed_sessions, start_window_jobs
+from tempora.streaming.window_jobs import job_checkpoint, open_windows, publish_closed_sessions, published_results, run_window_jobs
 
 
 def _payload(key, t_ms, value):
@@ -30,10 +34,9 @@ def test_stream_in_three_batches_equals_batch(spark, tmp_path):
         part = [r for r in rows if lo <= r[2] < lo + 80] + ([rows[-1], *rows[:20]] if n == 2 else [])
         spark.createDataFrame(part, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(str(src / f"batch{n}"))
     stream = read_topic_stream(spark, str(src / "*"), max_files_per_trigger=1)
-    out, ckpt = tmp_path / "out", tmp_path / "ckpt"
-    q = start_window_jobs(spark, stream, str(out), str(ckpt), trigger={"availableNow": True})
-    q.awaitTermination()
-    publish_closed_sessions(spark, str(out), str(ckpt))
+    run_window_jobs(spark, stream, str(tmp_path))
+    out = tmp_path / "results"
+    publish_closed_sessions(spark, str(out), job_checkpoint(str(tmp_path), L.SESSION_30S))
     batch = fanout(spark, accepted_events(spark.createDataFrame(rows, TOPIC_SCHEMA)))
     expected = {}
     for r in batch.collect():
@@ -47,7 +50,54 @@ def test_stream_in_three_batches_equals_batch(spark, tmp_path):
     expected = {(t, k, s.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"): v for (t, k, s), v in expected.items()}
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
-    assert spark.read.parquet(str(out / "quarantine")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "feed" / "quarantine")).count() == 1
+
+
+def late_topic(rnd, count):
+    """Messages of which some are late, made up for the test."""
+    rows = []
+    for i in range(count):
+        t = i * 900 + rnd.choice([0, 0, -300, -5000, -40000, 800])
+        rows.append(("events", i % 2, i, at(i * 900), b"k", _payload(rnd.choice(["a", "b", "guest"]), t, rnd.randint(1, 9))))
+    return rows
+
+
+def by_window(rows):
+    found = {(r.window_type, r.key, r.window_start, r.window_end): r.value for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+@pytest.mark.parametrize("stopped", [L.SESSION_30S, L.SLIDING_10S_5S])
+def test_one_job_restarts_while_the_others_run_on(spark, tmp_path, stopped):
+    rows = late_topic(random.Random(5), 200)
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(str(tmp_path / "event_topic.parquet"))
+    found = jobs.restart_one_window_job(spark, str(tmp_path), "2024-01-01T00:01:30Z", stopped, str(tmp_path / "out")).collect()
+    assert by_window(found) == by_window(fanout(spark, accepted_events(spark.createDataFrame(rows, TOPIC_SCHEMA))).collect())
+
+
+def test_open_windows_are_those_that_a_restart_completes(spark, tmp_path):
+    rows = late_topic(random.Random(6), 200)
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(str(tmp_path / "event_topic.parquet"))
+    stop, output = "2024-01-01T00:01:30Z", str(tmp_path / "out")
+    found = jobs.open_windows_in_checkpoint(spark, str(tmp_path), stop, output).collect()
+    read = L.prepare(spark, accepted_events(spark.createDataFrame(rows[:100], TOPIC_SCHEMA)))
+    high = read.high.first()["high_ms"]
+    kept = {}
+    for shape in (L.TUMBLING_10S, L.SLIDING_10S_5S):
+        for r in L.window_pairs(read.events, shape).where(~L.is_late(2000)).collect():
+            if r.we_ms + 2000 > high:
+                place = (shape.window_type, r.id, r.ws_ms)
+                kept[place] = kept.get(place, 0) + r.value
+    start = lambda r: round(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    assert {(r.window_type, r.key, start(r)): r.value for r in found if r.window_type != "Session"} == kept
+    assert {r.key for r in found if r.window_type == "Session"} == {"a", "b", "guest"}
+    # The checkpoints are as good as before: the rest of the topic completes the results.
+    spark.createDataFrame(rows[100:], TOPIC_SCHEMA).write.mode("append").parquet(f"{output}/landing")
+    run_window_jobs(spark, read_topic_stream(spark, f"{output}/landing"), output)
+    done = {(r.window_type, r.key, start(r)) for r in published_results(spark, f"{output}/results").collect()}
+    still = {(r.window_type, r.key, start(r)) for s in L.DEFAULT_SHAPES for r in open_windows(spark, job_checkpoint(output, s), s).collect()}
+    assert set(kept) <= done | still
 
 
 def test_builtin_watermark_stream_emits_closed_windows(spark, tmp_path):
