@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.operators import windows as W
+from tempora.operators.exact_sums import rounded_sum, whole_parts
 from tempora.operators.ordering import smallest_from, with_prior
 
 ARRIVAL_ORDER_TIES = ["partition", "offset"]
@@ -173,6 +174,7 @@ def job_step(
     prev_open: DataFrame | None = None,
     delay_ms: int = DEFAULT_DELAY_MS,
     progress: Progress | None = None,
+    split: tuple[str, ...] = (),
 ) -> StepResult:
     """One increment of an event-time window job.
 
@@ -181,39 +183,41 @@ def job_step(
     progress the event saw; the surviving values are added to the open
     windows; windows whose end plus delay is at or below the new progress
     are emitted; the rest stay open. Pass ``progress`` (from
-    :func:`prepare`) to share the annotated events between shapes.
+    :func:`prepare`) to share the annotated events between shapes. Columns to
+    ``split`` by keep a window's value apart in several rows.
     """
     progress = progress or prepare(spark, new_events, prev_high)
     ev, high = progress.events, progress.high
     high_now = high.agg(F.max("high_ms")).scalar()
     if shape.is_session:
-        return _session_step(ev, shape, prev_open, high, high_now, delay_ms)
+        return _session_step(ev, shape, prev_open, high, high_now, delay_ms, split)
     pairs = window_pairs(ev, shape).where(~is_late(delay_ms))
-    partial = pairs.groupBy(F.col("id").alias("key"), "ws_ms", "we_ms").agg(F.sum("value").alias("value"))
+    window = ["key", "ws_ms", "we_ms", *split]
+    partial = pairs.withColumnRenamed("id", "key").groupBy(*window).agg(F.sum("value").alias("value"))
     if prev_open is not None:
-        partial = partial.unionByName(prev_open.select("key", "ws_ms", "we_ms", "value"))
-        partial = partial.groupBy("key", "ws_ms", "we_ms").agg(F.sum("value").alias("value"))
+        partial = partial.unionByName(prev_open.select(*window, "value"))
+        partial = partial.groupBy(*window).agg(F.sum("value").alias("value"))
     closed = F.col("we_ms") + delay_ms <= high_now
     emitted = partial.where(closed).withColumn("window_type", F.lit(shape.window_type))
     still_open = partial.where(~closed | high_now.isNull())
-    return StepResult(emitted.select("key", "window_type", "ws_ms", "we_ms", "value"), still_open, high)
+    return StepResult(emitted.select("key", "window_type", "ws_ms", "we_ms", *split, "value"), still_open, high)
 
 
-def _session_step(ev, shape: Shape, prev_open, high, high_now, delay_ms) -> StepResult:
+def _session_step(ev, shape: Shape, prev_open, high, high_now, delay_ms, split) -> StepResult:
     gap = shape.gap_ms
     # A session event is late when its own window [t, t + gap) had closed.
     kept = ev.where(~(F.col("high_before").isNotNull() & (F.col("t_ms") + gap + delay_ms <= F.col("high_before"))))
     measures = [W.Measure("value", F.col("value"), "sum")]
-    local = W.local_sessions(kept.withColumnRenamed("id", "key"), ["key"], "event_time", gap, measures)
+    local = W.local_sessions(kept.withColumnRenamed("id", "key"), ["key", *split], "event_time", gap, measures)
     if prev_open is not None:
-        local = local.unionByName(prev_open.select("key", "start_ms", "last_ms", "value"))
-    sessions = W.session_intervals(local, ["key"], "start_ms", "last_ms", gap, measures)
+        local = local.unionByName(prev_open.select("key", *split, "start_ms", "last_ms", "value"))
+    sessions = W.session_intervals(local, ["key"], "start_ms", "last_ms", gap, measures, split)
     # Emitted sessions are closed; they are final once no event that is
     # still on time can reach them (last + 2 * gap + delay <= progress).
     final = F.col("last_ms") + 2 * gap + delay_ms <= high_now
     emitted = sessions.where(final).select(
         "key", F.lit(shape.window_type).alias("window_type"),
-        F.col("start_ms").alias("ws_ms"), (F.col("last_ms") + gap).alias("we_ms"), "value",
+        F.col("start_ms").alias("ws_ms"), (F.col("last_ms") + gap).alias("we_ms"), *split, "value",
     )
     still_open = sessions.where(~final | high_now.isNull())
     return StepResult(emitted, still_open, high)
@@ -224,12 +228,11 @@ def closed_at_end(open_windows: DataFrame, shape: Shape, high: DataFrame, delay_
     high_now = high.agg(F.max("high_ms")).scalar()
     if shape.is_session:
         out = open_windows.select(
-            "key", F.col("start_ms").alias("ws_ms"), (F.col("last_ms") + shape.gap_ms).alias("we_ms"), "value"
-        )
+            *open_windows.columns, F.col("start_ms").alias("ws_ms"), (F.col("last_ms") + shape.gap_ms).alias("we_ms")
+        ).drop("start_ms", "last_ms")
     else:
-        out = open_windows.select("key", "ws_ms", "we_ms", "value")
-    out = out.where(F.col("we_ms") + delay_ms <= high_now)
-    return out.withColumn("window_type", F.lit(shape.window_type)).select("key", "window_type", "ws_ms", "we_ms", "value")
+        out = open_windows
+    return out.where(F.col("we_ms") + delay_ms <= high_now).withColumn("window_type", F.lit(shape.window_type))
 
 
 def final_results(step: StepResult, shape: Shape, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
@@ -255,14 +258,30 @@ def as_result_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def in_parts(progress: Progress) -> Progress:
+    """The same events with their values split into whole numbers, for job steps that are split by ``bin``."""
+    return Progress(progress.events.select("*", F.inline(whole_parts(F.col("value")))).drop("value").withColumnRenamed("part", "value"), progress.high)
+
+
+def put_together(rows: DataFrame) -> DataFrame:
+    """One row per window again, with the exact sum of its parts rounded once."""
+    parts = F.collect_list(F.struct("bin", F.col("value").alias("part")))
+    windows = rows.groupBy("key", "window_type", "ws_ms", "we_ms").agg(parts.alias("parts"))
+    return windows.select("key", "window_type", "ws_ms", "we_ms", rounded_sum("parts").alias("value"))
+
+
 def window_job(
     spark: SparkSession,
     events: DataFrame,
     shape: Shape,
     delay_ms: int = DEFAULT_DELAY_MS,
     progress: Progress | None = None,
+    exact: bool = False,
 ) -> DataFrame:
-    """Final result of a window job over a whole event table."""
+    """Final result of a window job over a whole event table; ``exact`` sums are rounded only once."""
+    if exact:
+        step = job_step(spark, events, shape, delay_ms=delay_ms, progress=in_parts(progress or prepare(spark, events)), split=("bin",))
+        return as_result_rows(put_together(final_results(step, shape, delay_ms)))
     step = job_step(spark, events, shape, delay_ms=delay_ms, progress=progress)
     return as_result_rows(final_results(step, shape, delay_ms))
 

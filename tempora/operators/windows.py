@@ -108,6 +108,7 @@ def session_intervals(
     last_ms: str,
     gap_ms: int,
     measures: Sequence[Measure],
+    split: Sequence[str] = (),
 ) -> DataFrame:
     """Merge intervals of each key whose distance is at most ``gap_ms``.
 
@@ -115,14 +116,18 @@ def session_intervals(
     measures (already aggregated under each measure's name); a single event
     is the interval ``[t, t]``. Two intervals join one session when the later
     one starts no more than ``gap_ms`` after the earlier ones end. Returns
-    ``keys..., start_ms, last_ms, measures...``.
+    ``keys..., start_ms, last_ms, measures...``. With columns to ``split`` by, a
+    session gives one row for each of their values, all with its full bounds.
     """
     w = Window.partitionBy(*keys).orderBy(start_ms, last_ms)
     prev_last = F.max(last_ms).over(w.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(prev_last.isNull() | (F.col(start_ms) - prev_last > gap_ms), 1).otherwise(0)
     flagged = df.withColumn("_o", opens)
     tagged = flagged.withColumn("_sid", F.sum("_o").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return tagged.groupBy(*keys, "_sid").agg(
+    if split:
+        session = Window.partitionBy(*keys, "_sid")
+        tagged = tagged.withColumns({start_ms: F.min(start_ms).over(session), last_ms: F.max(last_ms).over(session)})
+    return tagged.groupBy(*keys, "_sid", *split).agg(
         F.min(start_ms).alias(start_ms),
         F.max(last_ms).alias(last_ms),
         *[m.merge() for m in measures],

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.operators import windows as W
-from tempora.operators.ingest import rejected_events
+from tempora.operators.ingest import parse_events, rejected_events
+from tempora.operators.rollup import block_sums, range_totals
 from tempora.operators.sketches import approx_distinct_exact_small, heavy_hitters, window_quantiles
 from tempora.plans.tables import EVENT_TOPIC, topic, valid_events
 from tempora.sources.sinks import stage, written
 from tempora.session import scratch_path
-from tempora.sources.topics import captured_start_offsets, distinct_messages, end_offsets, from_start_offsets
+from tempora.sources.topics import MESSAGE_ID, captured_start_offsets, distinct_messages, end_offsets, from_start_offsets
 
 TUMBLE_MS = 10 * W.SECOND_MS
 SLIDE_MS = 5 * W.SECOND_MS
@@ -44,6 +45,12 @@ def event_rejects(spark: SparkSession, folder: str, output: str | None = None) -
     return written(spark, rej.select("partition", "offset", "arrival", "raw"), output, "event-rejects")
 
 
+def reject_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of arrival, how many messages the strict event schema rejects for which first fault."""
+    rejects = parse_events(topic(spark, folder, EVENT_TOPIC)).where(~F.col("accepted")).select(*MESSAGE_ID, "arrival", "cause")
+    return rejects.distinct().groupBy(F.date_trunc("hour", "arrival").alias("hour"), "cause").agg(F.count("*").alias("messages"))
+
+
 # -- windows --------------------------------------------------------------
 
 def tumbling_sum(spark: SparkSession, folder: str, size_ms: int = TUMBLE_MS) -> DataFrame:
@@ -77,6 +84,23 @@ def key_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ev.groupBy("key").agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("events"))
 
 
+def trailing_key_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each key's total over the last hour and the last day, at every minute in which it is active.
+
+    ``output`` keeps the sums that answer any other range of whole minutes; see
+    :mod:`tempora.operators.rollup`.
+    """
+    stored = written(spark, block_sums(_keyed(valid_events(spark, folder))), output, "key-sums")
+    active = stored.where("level = 0").select("key", F.col("block").alias("minute"))
+    spans = F.explode(F.array(F.lit(60), F.lit(24 * 60))).alias("span")
+    ranges = active.select("key", "minute", spans).select("*", (F.col("minute") + 1 - F.col("span")).alias("first"), (F.col("minute") + 1).alias("end"))
+    over = lambda span, column: F.max(F.when(F.col("span") == span, F.col(column)))
+    totals = range_totals(stored, ranges).groupBy("key", "minute").agg(
+        over(60, "value").alias("value_1h"), over(24 * 60, "value").alias("value_24h"), over(24 * 60, "events").alias("events_24h")
+    )
+    return totals.withColumn("minute", F.timestamp_millis(F.col("minute") * W.MINUTE_MS))
+
+
 def global_event_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events and value per 10-second event-time window, across all keys."""
     ev = valid_events(spark, folder)

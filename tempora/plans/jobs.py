@@ -10,8 +10,9 @@ to its end; :func:`fanout` computes the same results in batch.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,14 +65,14 @@ def session_window_job(spark: SparkSession, folder: str, output: str | None = No
     return _streamed(spark, folder, (L.SESSION_30S,), output).drop("topic")
 
 
-def fanout(spark: SparkSession, events: DataFrame, shapes=L.DEFAULT_SHAPES) -> DataFrame:
+def fanout(spark: SparkSession, events: DataFrame, shapes=L.DEFAULT_SHAPES, exact: bool = False) -> DataFrame:
     """The three jobs off one event input, each labelled with its output topic.
 
     The input is read and annotated with its progress once; the three shapes
     share that staged copy.
     """
     progress = L.prepare(spark, events)
-    frames = [L.window_job(spark, events, s, progress=progress) for s in shapes]
+    frames = [L.window_job(spark, events, s, progress=progress, exact=exact) for s in shapes]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -94,7 +95,8 @@ def backfill_window_results(
     table = table or scratch_path(spark, "window-results")
     merge_window_range(spark, fanout(spark, valid_events(spark, folder)), table, start, end)
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    return spark.read.parquet(table).select(*RESULT_COLUMNS).where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
+    stored = spark.read.schema("topic string, key string, window_start timestamp, window_end timestamp, value double, window_type string, day date").parquet(table)
+    return stored.select(*RESULT_COLUMNS).where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
 
 
 def resume_window_jobs(spark: SparkSession, folder: str, stop_at: str = "2024-03-05T00:00:00Z", output: str | None = None) -> DataFrame:
@@ -128,6 +130,24 @@ def restart_one_window_job(
     return _job_results(spark, L.DEFAULT_SHAPES, output)
 
 
+def reproducible_window_results(spark: SparkSession, folder: str, stop_at: str = "2024-03-05T00:00:00Z", output: str | None = None) -> DataFrame:
+    """The three jobs' results with exact sums, from streams stopped at ``stop_at`` and restarted.
+
+    The batch form must give the same bits. Windows that differ or exist on one
+    side only go to ``differences`` in ``output``, with a warning.
+    """
+    output = output or scratch_path(spark, "reproducible-results")
+    for stream in landed_in_parts(spark, topic(spark, folder, EVENT_TOPIC), stop_at, f"{output}/landing"):
+        run_window_jobs(spark, stream, output, exact=True)
+    streamed = written(spark, _job_results(spark, L.DEFAULT_SHAPES, output), f"{output}/read", "reproducible-results")
+    # Grouping takes NaN as equal to itself and compares all other values bit by bit.
+    sides = streamed.withColumn("side", F.lit(1)).unionByName(fanout(spark, valid_events(spark, folder), exact=True).withColumn("side", F.lit(-1)))
+    sides.groupBy(*RESULT_COLUMNS).agg(F.sum("side").alias("only_in")).where("only_in <> 0").write.mode("overwrite").parquet(f"{output}/differences")
+    if differing := spark.read.parquet(f"{output}/differences").count():
+        warnings.warn(f"{differing} rows of window results differ between stream and batch; see {output}/differences")
+    return streamed
+
+
 def open_windows_in_checkpoint(spark: SparkSession, folder: str, stop_at: str = "2024-03-05T00:00:00Z", output: str | None = None) -> DataFrame:
     """The windows still open in the checkpoints of the three jobs, stopped at ``stop_at``, with their sums so far."""
     output = output or scratch_path(spark, "stopped-window-jobs")
@@ -322,3 +342,59 @@ def partition_progress_skew(spark: SparkSession, folder: str) -> DataFrame:
         F.timestamp_millis(F.min("_p")).alias("slowest"),
         (F.max("_p") - F.min("_p")).alias("skew_ms"),
     )
+
+
+def _between(least: int, below: int) -> Callable[[Column], Column]:
+    return lambda lag: (lag >= least) & (lag < below)
+
+
+def late_gap_profile(spark: SparkSession, folder: str, delays_s: tuple[int, ...] = (5, 10, 30, 60)) -> DataFrame:
+    """Per window type: events and event-window pairs that a longer watermark delay would keep.
+
+    One pass counts them for all delays at once.
+    """
+    events = _events_with_progress(spark, folder)
+    rows, counts = [], []
+    for shape in L.DEFAULT_SHAPES:
+        # How far progress was past each window's end; an event is lost once all of its windows are.
+        behind = F.transform(L.windows_of((shape,)), lambda w: F.col("high_before") - w["we_ms"])
+        for delay in delays_s:
+            gained = _between(L.DEFAULT_DELAY_MS, 1000 * delay)
+            name = f"{shape.window_type}_{delay}"
+            counts += [F.count_if(gained(F.array_min(behind))).alias(f"e_{name}"), F.coalesce(F.sum(F.size(F.filter(behind, gained))), F.lit(0)).alias(f"p_{name}")]
+            rows.append(F.struct(F.lit(shape.window_type).alias("window_type"), F.lit(delay).alias("delay_s"), F.col(f"e_{name}").alias("more_events"), F.col(f"p_{name}").alias("more_pairs")))
+    return events.agg(*counts).select(F.inline(F.array(*rows)))
+
+
+# Accuracy of a delay sketch: its quantiles are off by about 0.01 % of the ranks.
+SKETCH_SIZE = 65_535
+
+
+def delay_sketches(events: DataFrame) -> DataFrame:
+    """Per UTC day of arrival and window type: a sketch of the delays that event-window pairs would have needed.
+
+    ``events`` carry ``t_ms`` and ``high_before``. Sketches can be merged, so
+    any days together need neither the events nor a new pass.
+    """
+    pairs = events.select(F.date_trunc("day", "arrival").alias("day"), "high_before", F.inline(L.windows_of()))
+    needed = F.greatest(F.coalesce(F.col("high_before") - F.col("we_ms") + 1, F.lit(0)), F.lit(0))
+    return pairs.groupBy("day", "window_type").agg(F.count("*").alias("pairs"), F.kll_sketch_agg_bigint(needed, F.lit(SKETCH_SIZE)).alias("delays"))
+
+
+def watermark_delay_quantiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The watermark delay that keeps 99 % and 99.9 % of event-window pairs, per day and window type.
+
+    ``output`` keeps the sketches from which the delays are read.
+    """
+    sketches = written(spark, delay_sketches(_events_with_progress(spark, folder)), output, "delay-sketches")
+    return sketches.select("day", "window_type", "pairs", *_kept_shares("delays"))
+
+
+def delays_over_days(sketches: DataFrame) -> DataFrame:
+    """The same delays for all days of a table of sketches together."""
+    merged = sketches.groupBy("window_type").agg(F.sum("pairs").alias("pairs"), F.kll_merge_agg_bigint("delays").alias("delays"))
+    return merged.select("window_type", "pairs", *_kept_shares("delays"))
+
+
+def _kept_shares(sketch: str) -> list[Column]:
+    return [F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name) for share, name in ((0.99, "delay_99_ms"), (0.999, "delay_999_ms"))]

@@ -66,3 +66,17 @@ def late_session_audit(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.groupBy("key").agg(
         F.count("*").alias("sessions"), F.sum("late_events").alias("late_events"), F.sum("late_value").alias("late_value"), F.max("max_behind_ms").alias("max_behind_ms")
     )
+
+
+def cart_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of arrival: user sessions with a cart, and how many of them end in a purchase.
+
+    The last addition and the last purchase of a session are found while the
+    sessions form, so no action has to be matched to its session afterwards.
+    """
+    order = F.struct("arrival", "partition", "offset")
+    last = lambda action, name: W.Measure(name, F.when(F.col("action") == action, order), "max")
+    sessions = W.session_sum(ingest_actions(spark, folder), ["user_id"], "arrival", GAP_MS, [last("add_to_cart", "added"), last("purchase", "bought")])
+    carts = sessions.where("added is not null").groupBy(F.date_trunc("hour", "window_start").alias("hour"))
+    counted = carts.agg(F.count("*").alias("carts"), F.count_if(F.coalesce(F.col("bought") > F.col("added"), F.lit(False))).alias("purchased"))
+    return counted.withColumn("share", F.col("purchased") / F.col("carts"))

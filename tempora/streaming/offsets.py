@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempora.operators.windows import session_intervals
+from tempora.operators.windows import Measure, session_intervals
 from tempora.sources.sinks import read_table_or_none
 from tempora.sources.topics import MESSAGE_ID
 
@@ -45,14 +45,27 @@ def new_messages(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoin
     return messages.join(done, [*same, messages["offset"].between(done["first"], done["last"])], "left_anti")
 
 
-def remember_messages(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoint: str) -> None:
-    """Add the processed messages' offsets to the ranges; repeating a batch changes nothing."""
+def offset_ranges(rows: DataFrame) -> DataFrame:
+    """Unbroken ranges of offsets per topic partition: ``first``, ``last`` and the number of ``rows`` in them.
+
+    Ranges that lie in different parts of a partition may still touch.
+    """
     part = F.floor(F.col("offset") / PART_OFFSETS)
     number = F.row_number().over(Window.partitionBy(*PARTITION, part).orderBy("offset"))
-    offsets = batch.select(*MESSAGE_ID).distinct().withColumn("_run", F.col("offset") - number)
-    ranges = offsets.groupBy(*PARTITION, part.alias("_part"), "_run").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("_part", "_run")
-    done = _ranges_before(spark, checkpoint, batch_id)
+    offsets = rows.groupBy(*MESSAGE_ID).agg(F.count("*").alias("rows")).withColumn("_run", F.col("offset") - number)
+    ranges = offsets.groupBy(*PARTITION, part.alias("_part"), "_run").agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.sum("rows").alias("rows"))
+    return ranges.drop("_part", "_run")
+
+
+def remember_messages(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoint: str) -> None:
+    """Add the processed messages' offsets to the ranges; repeating a batch changes nothing."""
+    ranges, done = offset_ranges(batch), _ranges_before(spark, checkpoint, batch_id)
     if done is not None:
-        ranges = ranges.unionByName(done.select(*PARTITION, "first", "last"))
-    merged = session_intervals(ranges, PARTITION, "first", "last", 1, [])
+        ranges = ranges.unionByName(done)
+    merged = session_intervals(ranges, PARTITION, "first", "last", 1, [Measure("rows", F.col("rows"), "sum")])
     merged.write.mode("overwrite").parquet(os.path.join(checkpoint, "processed", f"batch={batch_id}"))
+
+
+def processed_ranges(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """Topic, partition, first and last offset and number of rows of every range after a batch."""
+    return _ranges_before(spark, checkpoint, batch_id + 1)

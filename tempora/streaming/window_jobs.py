@@ -43,30 +43,35 @@ def _last_state(spark: SparkSession, checkpoint: str) -> tuple[DataFrame | None,
     return _state_before(spark, checkpoint, batches.agg(F.max("batch")).first()[0] + 1)
 
 
-def process_batch(spark: SparkSession, announced: DataFrame, batch_id: int, feed: str, output: str, checkpoint: str, shape: L.Shape, delay_ms: int = L.DEFAULT_DELAY_MS) -> None:
+def process_batch(spark: SparkSession, announced: DataFrame, batch_id: int, feed: str, output: str, checkpoint: str, shape: L.Shape, delay_ms: int = L.DEFAULT_DELAY_MS, exact: bool = False) -> None:
     """Fold newly announced feed batches into one window job."""
     high, still_open = _state_before(spark, checkpoint, batch_id)
     read_upto = -1 if high is None else high.first()["feed_batch"]
     new = sorted(r.batch for r in announced.select("batch").distinct().collect() if r.batch > read_upto)
     if not new:
         return
-    step = L.job_step(spark, None, shape, prev_open=still_open, delay_ms=delay_ms, progress=events_of(spark, feed, new))
-    rows = L.as_result_rows(step.emitted)
+    progress, split = events_of(spark, feed, new), ()
+    if exact:
+        progress, split = L.in_parts(progress), ("bin",)
+    step = L.job_step(spark, None, shape, prev_open=still_open, delay_ms=delay_ms, progress=progress, split=split)
+    rows = L.as_result_rows(L.put_together(step.emitted) if exact else step.emitted)
     rows.select(result_payload(rows).alias("value")).write.mode("overwrite").text(f"{output}/{TOPIC_OF[shape.window_type]}/batch={batch_id}")
     step.open.write.mode("overwrite").parquet(f"{checkpoint}/state/batch={batch_id}/open")
     # Written last: the state counts from then on.
     step.high.select("high_ms", F.lit(new[-1]).alias("feed_batch")).write.mode("overwrite").parquet(f"{checkpoint}/state/batch={batch_id}/high")
 
 
-def start_window_job(spark: SparkSession, feed: str, output: str, checkpoint: str, shape: L.Shape, trigger: dict | None = None) -> StreamingQuery:
+def start_window_job(spark: SparkSession, feed: str, output: str, checkpoint: str, shape: L.Shape, trigger: dict | None = None, exact: bool = False) -> StreamingQuery:
     """Start one window job on an event feed.
 
     ``trigger`` defaults to a 10-second processing-time trigger (the
     checkpoint interval); pass ``{"availableNow": True}`` to drain and stop.
+    With ``exact``, sums are kept as whole numbers and rounded once when a
+    window is published, so batching and restarts change no bit of them.
     """
     return (
         batch_stream(spark, feed).writeStream.option("checkpointLocation", f"{checkpoint}/offsets")
-        .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, feed, output, checkpoint, shape))
+        .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, feed, output, checkpoint, shape, exact=exact))
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
     )
@@ -77,7 +82,7 @@ def job_checkpoint(output: str, shape: L.Shape) -> str:
     return f"{output}/jobs/{shape.window_type.lower()}"
 
 
-def run_window_jobs(spark: SparkSession, topic_stream: DataFrame, output: str, shapes=L.DEFAULT_SHAPES) -> None:
+def run_window_jobs(spark: SparkSession, topic_stream: DataFrame, output: str, shapes=L.DEFAULT_SHAPES, exact: bool = False) -> None:
     """Feed all that has landed in a topic, run the window jobs on it side by side, and stop.
 
     ``output`` gets the feed with its quarantine, the results by topic and a
@@ -85,7 +90,7 @@ def run_window_jobs(spark: SparkSession, topic_stream: DataFrame, output: str, s
     """
     once = {"availableNow": True}
     start_event_feed(spark, topic_stream, f"{output}/feed", once).awaitTermination()
-    jobs = [start_window_job(spark, f"{output}/feed", f"{output}/results", job_checkpoint(output, shape), shape, once) for shape in shapes]
+    jobs = [start_window_job(spark, f"{output}/feed", f"{output}/results", job_checkpoint(output, shape), shape, once, exact) for shape in shapes]
     for job in jobs:
         job.awaitTermination()
 
@@ -100,7 +105,8 @@ def publish_closed_sessions(spark: SparkSession, output: str, checkpoint: str, s
     high, still_open = _last_state(spark, checkpoint)
     if high is None:
         return
-    rows = L.as_result_rows(L.closed_at_end(still_open, shape, high))
+    closed = L.closed_at_end(still_open, shape, high)
+    rows = L.as_result_rows(L.put_together(closed) if "bin" in closed.columns else closed)
     rows.select(result_payload(rows).alias("value")).write.mode("overwrite").text(os.path.join(output, TOPIC_OF[shape.window_type], "batch=end"))
 
 
@@ -114,7 +120,8 @@ def open_windows(spark: SparkSession, checkpoint: str, shape: L.Shape, delay_ms:
     if high is None:
         return spark.createDataFrame([], "key string, window_start timestamp, window_end timestamp, value double, window_type string")
     bounds = ("start_ms", F.col("last_ms") + shape.gap_ms) if shape.is_session else ("ws_ms", F.col("we_ms"))
-    windows = still_open.select("key", F.col(bounds[0]).alias("ws_ms"), bounds[1].alias("we_ms"), "value", F.lit(shape.window_type).alias("window_type"))
+    windows = still_open.withColumns({"ws_ms": F.col(bounds[0]), "we_ms": bounds[1], "window_type": F.lit(shape.window_type)})
+    windows = L.put_together(windows) if "bin" in windows.columns else windows
     # A closed session may wait in the state until no event can join it.
     return L.as_result_rows(windows.where(F.col("we_ms") + delay_ms > high.agg(F.max("high_ms")).scalar()))
 
