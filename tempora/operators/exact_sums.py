@@ -24,28 +24,30 @@ TINY_SHIFT = 20
 INFINITE, NOT_A_NUMBER = 1000, 2000
 
 
-def _units(bins: Column) -> Column:
-    return F.pow(F.lit(2.0), bins * BIN_BITS)
-
-
 def whole_parts(value: Column) -> Column:
     """A double as an array of ``bin, part`` with whole parts; zero is one part of nothing."""
     tiny = F.abs(value) < 2.0**-500
     # Powers of two change no digit; they keep the units of tiny values within reach.
-    left = F.when(tiny, value * 2.0 ** (BIN_BITS * TINY_SHIFT)).otherwise(value)
-    top = F.floor(F.log2(F.abs(left)) / BIN_BITS).cast("int")
-    found = []
-    for down in range(PARTS):
-        part = (left / _units(top - down)).cast("long")
-        found.append(F.struct((top - down - F.when(tiny, TINY_SHIFT).otherwise(0)).alias("bin"), part.alias("part")))
-        left = left - part * _units(top - down)
+    scaled = F.when(tiny, value * 2.0 ** (BIN_BITS * TINY_SHIFT)).otherwise(value)
+    top = F.floor(F.log2(F.abs(scaled)) / BIN_BITS).cast("int")
+
+    def take(state: Column, down: Column) -> Column:
+        """Split off the whole units of the next lower bin."""
+        number = state["top"] - down
+        unit = F.pow(F.lit(2.0), number * BIN_BITS)
+        part = (state["left"] / unit).cast("long")
+        return F.struct((state["left"] - part * unit).alias("left"), state["top"].alias("top"), F.concat(state["parts"], F.array(F.struct(number.alias("bin"), part.alias("part")))).alias("parts"))
+
+    start = F.struct(scaled.alias("left"), top.alias("top"), F.array().cast("array<struct<bin: int, part: bigint>>").alias("parts"))
+    found = F.aggregate(F.array(*map(F.lit, range(PARTS))), start, take, lambda state: F.filter(state["parts"], lambda p: p["part"] != 0))
+    shift = F.when(tiny, TINY_SHIFT).otherwise(0)
     one = lambda number, part: F.array(F.struct(F.lit(number).alias("bin"), F.lit(part).cast("long").alias("part")))
     return (
         F.when(F.isnan(value), one(NOT_A_NUMBER, 1))
         .when(value == float("inf"), one(INFINITE, 1))
         .when(value == float("-inf"), one(-INFINITE, 1))
         .when(value == 0, one(0, 0))
-        .otherwise(F.filter(F.array(*found), lambda p: p["part"] != 0))
+        .otherwise(F.transform(found, lambda p: F.struct((p["bin"] - shift).alias("bin"), p["part"].alias("part"))))
     )
 
 
