@@ -48,32 +48,35 @@ def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(packed)))
 
 
-def parse_events(df: DataFrame, forgiving: bool = False) -> DataFrame:
+def parse_events(df: DataFrame, forgiving: bool = False, causes: bool = False) -> DataFrame:
     """Add the strict event reading of each topic row.
 
     Output columns: the message id (topic, partition, offset), ``arrival``
     (record time), ``accepted``, ``id``, ``event_time`` (floored to the
     millisecond), ``value`` and ``raw`` (payload as UTF-8 with U+FFFD for bad
-    bytes; null for a null payload) and ``cause``, the first fault of a rejected
-    message: ``empty``, ``encoding``, ``json`` (not one object), ``field`` (one
-    too many), ``id``, ``timestamp`` or ``value``. A ``forgiving`` reading ignores
-    extra fields and takes a time without zone as UTC.
+    bytes; null for a null payload). A ``forgiving`` reading ignores extra
+    fields and takes a time without zone as UTC. With ``causes`` there is also
+    ``cause``, the first fault of a rejected message: ``empty``, ``encoding``,
+    ``json`` (not one object), ``field`` (one too many), ``id``, ``timestamp`` or
+    ``value``.
     """
     ids = ["topic", "partition", "offset", "arrival"]
     text = F.col("value").cast("string")
     ok_utf8 = is_utf8(F.col("value"))
+    topic = df.withColumnRenamed("timestamp", "arrival")
+    if causes:
+        topic, ids = topic.withColumn("_encoding", ~F.coalesce(ok_utf8, F.lit(True))), [*ids, "_encoding"]
     parsed = _once(
-        df.withColumnRenamed("timestamp", "arrival"),
+        topic,
         ids,
         raw=utf8_text(F.col("value")),
-        _utf8=F.coalesce(ok_utf8, F.lit(True)),
         _w=F.when(ok_utf8, J.parse_wrapped(text, EVENT_FIELDS)),
         _keys=F.when(ok_utf8, J.top_level_keys(text)),
     ).withColumn("_j", J.single_object(F.col("_w")))
     # Field types and the time text, each evaluated once.
     typed = _once(
         parsed,
-        ids + ["raw", "_utf8", "_j", "_keys"],
+        ids + ["raw", "_j", "_keys"],
         _tid=J.json_type(F.col("_j.id")),
         _tts=J.json_type(F.col("_j.timestamp")),
         _tval=J.json_type(F.col("_j.value")),
@@ -97,23 +100,29 @@ def parse_events(df: DataFrame, forgiving: bool = False) -> DataFrame:
     )
     fields = _once(
         typed,
-        ids + ["raw", "_utf8"],
+        ids + ["raw"] + ["_j", "_keys"] * causes,
         id=F.when(id_ok, J.scalar_text(F.col("_j.id"), F.col("raw"), "id")),
         event_time=F.timestamp_millis(F.coalesce(zoned, epoch)),
         value=value,
-        _object=F.col("_j").isNotNull(),
-        _fields=F.lit(forgiving) | J.only_keys(F.col("_keys"), EVENT_FIELDS),
+        _shape_ok=F.col("_j").isNotNull() & (F.lit(forgiving) | J.only_keys(F.col("_keys"), EVENT_FIELDS)),
+    )
+    accepted = (
+        F.col("_shape_ok")
+        & F.col("id").isNotNull()
+        & F.col("event_time").isNotNull()
+        & F.col("value").isNotNull()
     )
     cause = (
         F.when(F.coalesce(F.length("raw"), F.lit(0)) == 0, "empty")
-        .when(~F.col("_utf8"), "encoding")
-        .when(~F.col("_object"), "json")
-        .when(~F.coalesce("_fields", F.lit(False)), "field")
+        .when(F.col("_encoding"), "encoding")
+        .when(F.col("_j").isNull(), "json")
+        .when(~F.col("_shape_ok"), "field")
         .when(F.col("id").isNull(), "id")
         .when(F.col("event_time").isNull(), "timestamp")
         .when(F.col("value").isNull(), "value")
-    )
-    return fields.select(*ids, "raw", cause.isNull().alias("accepted"), "id", "event_time", "value", cause.alias("cause"))
+    ) if causes else None
+    found = [*ids, "raw", F.coalesce(accepted, F.lit(False)).alias("accepted"), "id", "event_time", "value"]
+    return fields.select(*found, cause.alias("cause")).drop("_encoding") if causes else fields.select(*found)
 
 
 def accepted_events(df: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def event_rejects(spark: SparkSession, folder: str, output: str | None = None) -
 
 def reject_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of arrival, how many messages the strict event schema rejects for which first fault."""
-    rejects = parse_events(topic(spark, folder, EVENT_TOPIC)).where(~F.col("accepted")).select(*MESSAGE_ID, "arrival", "cause")
+    rejects = parse_events(topic(spark, folder, EVENT_TOPIC), causes=True).where(~F.col("accepted")).select(*MESSAGE_ID, "arrival", "cause")
     return rejects.distinct().groupBy(F.date_trunc("hour", "arrival").alias("hour"), "cause").agg(F.count("*").alias("messages"))
 
 
