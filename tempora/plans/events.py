@@ -194,11 +194,15 @@ def results_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closed_windows(spark: SparkSession, folder: str, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Tumbling sums of the windows the watermark has closed by the end of the table."""
-    ev = valid_events(spark, folder)
-    high = ev.agg(F.max("event_time")).scalar()
-    sums = W.window_sum(_keyed(ev), ["key"], "event_time", TUMBLE_MS)
-    return sums.where(F.col("window_end") + F.expr(f"INTERVAL {delay_ms} MILLISECONDS") <= high)
+    """Tumbling sums of the windows the watermark has closed by the end of the table.
+
+    Each window also keeps its largest event time. The largest of those is how
+    far event time has come, so the topic is read once.
+    """
+    measures = {"value": F.sum("value"), "last": F.max("event_time")}
+    sums = stage(spark, W.window_sum(_keyed(valid_events(spark, folder)), ["key"], "event_time", TUMBLE_MS, measures=measures), "window-sums")
+    closed = F.col("window_end") + F.expr(f"INTERVAL {delay_ms} MILLISECONDS") <= sums.agg(F.max("last")).scalar()
+    return sums.where(closed).drop("last")
 
 
 # -- topic level ----------------------------------------------------------

@@ -26,26 +26,24 @@ from tempora.sources.sinks import read_table_or_none
 from tempora.streaming.event_feed import batch_stream, events_of, start_event_feed
 
 
-def _state_before(spark: SparkSession, checkpoint: str, batch_id: int) -> tuple[DataFrame | None, DataFrame | None]:
-    """Progress and open windows after the latest earlier batch of a job."""
-    for earlier in range(batch_id - 1, -1, -1):
-        done = read_table_or_none(spark, f"{checkpoint}/state/batch={earlier}/high")
-        if done is not None:
-            return done, spark.read.parquet(f"{checkpoint}/state/batch={earlier}/open")
-    return None, None
+def _last_state(spark: SparkSession, checkpoint: str, before: int | None = None) -> tuple[DataFrame | None, DataFrame | None, int]:
+    """Progress and open windows after a job's latest batch, or its latest one ``before`` another, and their place.
 
-
-def _last_state(spark: SparkSession, checkpoint: str) -> tuple[DataFrame | None, DataFrame | None]:
-    states = read_table_or_none(spark, f"{checkpoint}/state/*/high")
-    if states is None:
-        return None, None
-    batches = states.select(F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("int").alias("batch"))
-    return _state_before(spark, checkpoint, batches.agg(F.max("batch")).first()[0] + 1)
+    Two places take turns, so the checkpoint stays small, and a batch that is
+    repeated after a failure still finds the state it started from.
+    """
+    latest, high, place = -1, None, 1
+    for number in (0, 1):
+        found = read_table_or_none(spark, f"{checkpoint}/state/{number}/high")
+        batch = -1 if found is None else found.first()["batch"]
+        if batch > latest and (before is None or batch < before):
+            latest, high, place = batch, found, number
+    return high, None if high is None else spark.read.parquet(f"{checkpoint}/state/{place}/open"), place
 
 
 def process_batch(spark: SparkSession, announced: DataFrame, batch_id: int, feed: str, output: str, checkpoint: str, shape: L.Shape, delay_ms: int = L.DEFAULT_DELAY_MS, exact: bool = False) -> None:
     """Fold newly announced feed batches into one window job."""
-    high, still_open = _state_before(spark, checkpoint, batch_id)
+    high, still_open, place = _last_state(spark, checkpoint, before=batch_id)
     read_upto = -1 if high is None else high.first()["feed_batch"]
     new = sorted(r.batch for r in announced.select("batch").distinct().collect() if r.batch > read_upto)
     if not new:
@@ -56,9 +54,10 @@ def process_batch(spark: SparkSession, announced: DataFrame, batch_id: int, feed
     step = L.job_step(spark, None, shape, prev_open=still_open, delay_ms=delay_ms, progress=progress, split=split)
     rows = L.as_result_rows(L.put_together(step.emitted) if exact else step.emitted)
     rows.select(result_payload(rows).alias("value")).write.mode("overwrite").text(f"{output}/{TOPIC_OF[shape.window_type]}/batch={batch_id}")
-    step.open.write.mode("overwrite").parquet(f"{checkpoint}/state/batch={batch_id}/open")
+    state = f"{checkpoint}/state/{1 - place}"
+    step.open.write.mode("overwrite").parquet(f"{state}/open")
     # Written last: the state counts from then on.
-    step.high.select("high_ms", F.lit(new[-1]).alias("feed_batch")).write.mode("overwrite").parquet(f"{checkpoint}/state/batch={batch_id}/high")
+    step.high.select("high_ms", F.lit(new[-1]).alias("feed_batch"), F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(f"{state}/high")
 
 
 def start_window_job(spark: SparkSession, feed: str, output: str, checkpoint: str, shape: L.Shape, trigger: dict | None = None, exact: bool = False) -> StreamingQuery:
@@ -102,7 +101,7 @@ def publish_closed_sessions(spark: SparkSession, output: str, checkpoint: str, s
     is still on time could join it. Call this after the last batch; if input
     goes on after all, the next call replaces what this one published.
     """
-    high, still_open = _last_state(spark, checkpoint)
+    high, still_open, _ = _last_state(spark, checkpoint)
     if high is None:
         return
     closed = L.closed_at_end(still_open, shape, high)
@@ -116,7 +115,7 @@ def open_windows(spark: SparkSession, checkpoint: str, shape: L.Shape, delay_ms:
     Reads the checkpoint only, and leaves it as it is. A job that has read
     nothing has no open windows.
     """
-    high, still_open = _last_state(spark, checkpoint)
+    high, still_open, _ = _last_state(spark, checkpoint)
     if high is None:
         return spark.createDataFrame([], "key string, window_start timestamp, window_end timestamp, value double, window_type string")
     bounds = ("start_ms", F.col("last_ms") + shape.gap_ms) if shape.is_session else ("ws_ms", F.col("we_ms"))

@@ -12,7 +12,8 @@ from tempora.operators.ingest import accepted_events
 from tempora.plans import jobs
 from tempora.plans.jobs import fanout
 from tempora.sources.topics import TOPIC_SCHEMA, read_topic_stream
-from tempora.streaming.window_jobs import job_checkpoint, open_windows, publish_closed_sessions, published_results, run_window_jobs
+from tempora.streaming.event_feed import start_event_feed
+from tempora.streaming.window_jobs import job_checkpoint, open_windows, process_batch, publish_closed_sessions, published_results, run_window_jobs
 
 
 def _payload(key, t_ms, value):
@@ -68,6 +69,23 @@ def by_window(rows):
     return found
 
 
+@pytest.mark.parametrize("shape", [L.TUMBLING_10S, L.SESSION_30S])
+def test_repeated_batches_start_from_the_state_before_them(spark, tmp_path, shape):
+    rows, feed = late_topic(random.Random(7), 160), str(tmp_path / "feed")
+    for n in range(4):
+        part = spark.createDataFrame(rows[40 * n : 40 * n + 40], TOPIC_SCHEMA).coalesce(1)
+        part.write.parquet(str(tmp_path / "topic" / str(n)))
+        start_event_feed(spark, read_topic_stream(spark, str(tmp_path / "topic" / "*")), feed, {"availableNow": True}).awaitTermination()
+    for batch in (0, 0, 1, 2, 2, 2, 3, 3):
+        announced = spark.createDataFrame([(batch, None)], "batch int, high_ms long")
+        process_batch(spark, announced, batch, feed, str(tmp_path / "out"), str(tmp_path / "job"), shape)
+    if shape.is_session:
+        publish_closed_sessions(spark, str(tmp_path / "out"), str(tmp_path / "job"), shape)
+    expected = fanout(spark, accepted_events(spark.createDataFrame(rows, TOPIC_SCHEMA)), (shape,))
+    assert by_window(published_results(spark, str(tmp_path / "out"), (shape,)).collect()) == by_window(expected.collect())
+    assert len(list((tmp_path / "job" / "state").iterdir())) == 2
+
+
 @pytest.mark.parametrize("stopped", [L.SESSION_30S, L.SLIDING_10S_5S])
 def test_one_job_restarts_while_the_others_run_on(spark, tmp_path, stopped):
     rows = late_topic(random.Random(5), 200)
