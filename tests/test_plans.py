@@ -2,6 +2,7 @@
 
 import pytest
 
+from tempora.operators.ingest import RESULT_FIELDS
 from tempora.plans import events, jobs, messages, results
 
 BATCH = [
@@ -24,3 +25,8 @@ def test_window_sums_read_only_needed_columns(spark, small):
     plan = events.tumbling_sum(spark, small)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scan and all("key#" not in line.split("[")[1].split("]")[0] for line in scan)
+
+
+def test_result_fields_are_looked_at_once(spark, small):
+    plan = results.ingest_results(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("schemaOfVariant(") == len(RESULT_FIELDS)
