@@ -2,9 +2,10 @@
 
 Adding doubles rounds at every step, so the same values can give sums that
 differ in the last bits, depending on how rows were batched and shuffled. Here a
-value is first split into whole numbers, each counting units of 2^(27 * bin).
-Whole numbers add without rounding, per bin and in any order; the sum is rounded
-once, when it is read.
+value is first turned into a whole number of units of 2^(27 * bin). Whole
+numbers add without rounding, per bin and in any order; the sum is rounded once,
+when it is read. Values from 0.5 to 67 million share a bin, so most windows have
+only one.
 """
 
 from __future__ import annotations
@@ -16,38 +17,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-# Room for 2^36 values a sum: 63 bits less the 27 of a part.
 BIN_BITS = 27
-# 53 bits lie in three bins; the fourth makes up for a logarithm rounded to the next bin.
-PARTS = 4
+# Where 1.0 lies. Zero fits any bin and is put there.
+USUAL_BIN = -2
+# A part is below 2^80; its sums have room for 38 digits.
+PART = "decimal(25,0)"
+LOW_BITS = 40
 TINY_SHIFT = 20
 INFINITE, NOT_A_NUMBER = 1000, 2000
+# Sums of one bin up to this are normal doubles, so scaling them is exact.
+PLAIN_BIN = 30
 
 
 def whole_parts(value: Column) -> Column:
-    """A double as an array of ``bin, part`` with whole parts; zero is one part of nothing."""
+    """A double as an array with one ``bin, part``, the part being whole."""
     tiny = F.abs(value) < 2.0**-500
     # Powers of two change no digit; they keep the units of tiny values within reach.
     scaled = F.when(tiny, value * 2.0 ** (BIN_BITS * TINY_SHIFT)).otherwise(value)
-    top = F.floor(F.log2(F.abs(scaled)) / BIN_BITS).cast("int")
-
-    def take(state: Column, down: Column) -> Column:
-        """Split off the whole units of the next lower bin."""
-        number = state["top"] - down
-        unit = F.pow(F.lit(2.0), number * BIN_BITS)
-        part = (state["left"] / unit).cast("long")
-        return F.struct((state["left"] - part * unit).alias("left"), state["top"].alias("top"), F.concat(state["parts"], F.array(F.struct(number.alias("bin"), part.alias("part")))).alias("parts"))
-
-    start = F.struct(scaled.alias("left"), top.alias("top"), F.array().cast("array<struct<bin: int, part: bigint>>").alias("parts"))
-    found = F.aggregate(F.array(*map(F.lit, range(PARTS))), start, take, lambda state: F.filter(state["parts"], lambda p: p["part"] != 0))
-    shift = F.when(tiny, TINY_SHIFT).otherwise(0)
-    one = lambda number, part: F.array(F.struct(F.lit(number).alias("bin"), F.lit(part).cast("long").alias("part")))
+    # The last of the 53 bits counts whole units, even where the logarithm is rounded up.
+    number = F.floor((F.log2(F.abs(scaled)) - 53) / BIN_BITS).cast("int")
+    units = scaled / F.pow(F.lit(2.0), number * BIN_BITS)
+    high = (units / 2.0**LOW_BITS).cast("long")
+    low = (units - high * 2.0**LOW_BITS).cast("long")
+    part = high.cast("decimal(20,0)") * F.lit(1 << LOW_BITS).cast("decimal(13,0)") + low
+    one = lambda number, part: F.array(F.struct(F.lit(number).cast("int").alias("bin"), F.lit(part).cast(PART).alias("part")))
     return (
         F.when(F.isnan(value), one(NOT_A_NUMBER, 1))
         .when(value == float("inf"), one(INFINITE, 1))
         .when(value == float("-inf"), one(-INFINITE, 1))
-        .when(value == 0, one(0, 0))
-        .otherwise(F.transform(found, lambda p: F.struct((p["bin"] - shift).alias("bin"), p["part"].alias("part"))))
+        .when(value == 0, one(USUAL_BIN, 0))
+        .when(value.isNotNull(), one(number - F.when(tiny, TINY_SHIFT).otherwise(0), part))
     )
 
 
@@ -59,7 +58,7 @@ def rounded(parts: list[dict]) -> float:
     if bins & {INFINITE, -INFINITE}:
         return float("inf") if INFINITE in bins else float("-inf")
     lowest = min(0, min(bins))
-    total = reduce(lambda sum_, p: sum_ + (p["part"] << BIN_BITS * (p["bin"] - lowest)), parts, 0)
+    total = reduce(lambda sum_, p: sum_ + (int(p["part"]) << BIN_BITS * (p["bin"] - lowest)), parts, 0)
     try:
         return total / (1 << -BIN_BITS * lowest)
     except OverflowError:
@@ -68,10 +67,15 @@ def rounded(parts: list[dict]) -> float:
 
 @F.pandas_udf(DoubleType())
 def _rounded(parts: pd.Series) -> pd.Series:
-    return parts.map(rounded)
+    return parts.map(rounded, na_action="ignore").astype("float64")
 
 
 def rounded_sum(parts: Column | str) -> Column:
     """Column form of :func:`rounded`, for an array of parts."""
+    parts = F.col(parts) if isinstance(parts, str) else parts
+    only = F.get(parts, F.lit(0))
+    # One whole number is rounded by turning it into a double; only sums over several bins go to Python.
+    plain = (F.size(parts) == 1) & only["bin"].between(-PLAIN_BIN, PLAIN_BIN)
     # Arrow takes NaN from pandas as null.
-    return F.coalesce(_rounded(parts), F.lit(float("nan")))
+    several = F.coalesce(_rounded(F.when(~plain, parts)), F.lit(float("nan")))
+    return F.when(plain, only["part"].cast("double") * F.pow(F.lit(2.0), only["bin"] * BIN_BITS)).otherwise(several)

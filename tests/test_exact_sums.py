@@ -43,6 +43,11 @@ def test_sums_of_all_kinds_of_doubles(spark):
     assert {g: bits(s) for g, s in found.items()} == {i: bits(nearest(values)) for i, values in enumerate(groups)}
 
 
+def test_usual_values_have_one_part_in_a_common_bin(spark):
+    values = spark.createDataFrame([(v,) for v in (0.0, 0.5, 1.0, 42.17, -99.99, 1e6)], "v double")
+    assert [r.bin for r in values.select(F.inline(whole_parts(F.col("v")))).collect()] == [-2] * 6
+
+
 def test_streamed_results_have_the_bits_of_the_batch_form(spark, small, tmp_path):
     found = jobs.reproducible_window_results(spark, small, output=str(tmp_path)).collect()
     assert spark.read.parquet(f"{tmp_path}/differences").count() == 0
